@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from savant.operators.ranking import HUNDRED
 
 #: The per-topic lists of a profile: list name, its element fields (after ``tag``).
 PROFILE_LISTS = {
@@ -184,7 +183,6 @@ def account_profile_lookup(profiles: DataFrame, account_id: str) -> DataFrame:
 
 
 __all__ = [
-    "HUNDRED",
     "account_profile_lookup",
     "committer_projects",
     "distinct_memberships",

@@ -14,7 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HUNDRED = F.lit(100.0)
+
+
+def percent(part, whole) -> F.Column:
+    """100 × part / whole in double arithmetic, multiplied first."""
+    return F.lit(100.0) * part / whole
 
 
 def count_histogram(tag_counts: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def answer_percentile(tag_user_answers: DataFrame) -> DataFrame:
     """
     hist = count_histogram(tag_user_answers).select("tag", "cnt", "below", "total")
     return tag_user_answers.join(hist, ["tag", "cnt"], "inner").select(
-        "tag", "user_id", "cnt", (HUNDRED * F.col("below") / F.col("total")).alias("percentile")
+        "tag", "user_id", "cnt", percent(F.col("below"), F.col("total")).alias("percentile")
     )
 
 
@@ -73,7 +77,7 @@ def vote_percentile(vote_matrix: DataFrame, tag_user_answers: DataFrame) -> Data
     """
     probes = vote_matrix.select("user_id", "tag", (F.col("a_up") + F.col("a_non_up")).alias("v")).where(F.col("v") > 0)
     below = _below_counts(probes.select("tag", "v").distinct(), tag_user_answers)
-    percentile = F.when(F.col("below") > 0, HUNDRED * F.col("below") / F.col("total")).otherwise(F.lit(0.0))
+    percentile = F.when(F.col("below") > 0, percent(F.col("below"), F.col("total"))).otherwise(F.lit(0.0))
     return probes.join(below, ["tag", "v"], "inner").select("user_id", "tag", percentile.alias("percentile"))
 
 
@@ -84,7 +88,7 @@ def topic_share(topic_posts: DataFrame) -> DataFrame:
     """
     answered = topic_posts.where(F.col("answers") > 0)
     total = F.sum("answers").over(Window.partitionBy("user_id"))
-    return answered.select("user_id", "tag", (HUNDRED * F.col("answers") / total).alias("share"))
+    return answered.select("user_id", "tag", percent(F.col("answers"), total).alias("share"))
 
 
 def topic_summary(vote_matrix: DataFrame, topic_accepted: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def blended_share(summary: DataFrame, totals: DataFrame) -> DataFrame:
     return (
         summary.join(d, "user_id", "inner")
         .where((n > 0) & (F.col("_d") > 0))
-        .select("user_id", "tag", (HUNDRED * n / F.col("_d")).alias("share"))
+        .select("user_id", "tag", percent(n, F.col("_d")).alias("share"))
     )
 
 
@@ -139,7 +143,7 @@ def top_answerers_with_percentile(tag_user_answers: DataFrame, k: int = 10) -> D
     board = topic_leaderboard(tag_user_answers, k)
     hist = count_histogram(tag_user_answers).select("tag", "cnt", "below", "total")
     return board.join(hist, ["tag", "cnt"], "inner").select(
-        "tag", "rank", "user_id", "cnt", (HUNDRED * F.col("below") / F.col("total")).alias("percentile")
+        "tag", "rank", "user_id", "cnt", percent(F.col("below"), F.col("total")).alias("percentile")
     )
 
 
