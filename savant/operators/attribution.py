@@ -10,7 +10,7 @@ hot post costs one row per day and type instead of one row per vote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OWNED_COLUMNS = ["file_name", "line_no", "post_id", "post_type", "user_id", "parent_id", "accepted_id", "day", "tags"]
@@ -147,35 +147,43 @@ def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def unresolved_references(owned: DataFrame, votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Answers, accepted ids and votes whose target is not indexed, one row per input row.
-
-    kind 'answer': untagged answers without an owned parent question (id = post_id,
-    target = parent_id); 'accepted': questions whose accepted_id (not -1) is not indexed;
-    'vote': votes on unindexed posts (id = vote_id, target = post_id).  For votes only the
-    distinct missing post ids are found by the anti-join; the votes are then matched to
-    that (much smaller) set.
-    """
+def unresolved_answers(owned: DataFrame) -> DataFrame:
+    """Untagged answers without an owned parent question: (kind 'answer', id, target)."""
     questions = distinct_questions(owned).select(F.col("post_id").alias("_qid"))
-    ids = index.select(F.col("post_id").alias("_pid"))
-    answers = (
+    return (
         _untagged_answers(owned)
         .join(questions, F.col("parent_id") == F.col("_qid"), "left_anti")
         .select(F.lit("answer").alias("kind"), F.col("post_id").alias("id"), F.col("parent_id").alias("target"))
     )
-    accepted = (
+
+
+def unresolved_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
+    """Questions whose accepted_id (not -1) is not indexed: (kind 'accepted', id, target)."""
+    ids = index.select(F.col("post_id").alias("_pid"))
+    return (
         owned.where((F.col("post_type") == 1) & (F.col("accepted_id") != -1))
         .join(ids, F.col("accepted_id") == F.col("_pid"), "left_anti")
         .select(F.lit("accepted").alias("kind"), F.col("post_id").alias("id"), F.col("accepted_id").alias("target"))
     )
-    missing = (
-        votes.select(F.col("post_id").alias("_mid")).distinct()
-        .join(ids, F.col("_mid") == F.col("_pid"), "left_anti")
-    )
-    lost_votes = votes.join(missing, F.col("post_id") == F.col("_mid"), "left_semi").select(
+
+
+def unresolved_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
+    """Votes on unindexed posts: (kind 'vote', id = vote_id, target = post_id).
+
+    Only the distinct post ids of the votes go through the anti-join; the votes are then
+    matched to the (much smaller) set of missing ids, so a hot post is never shuffled
+    with all of its votes.
+    """
+    ids = index.select(F.col("post_id").alias("_pid"))
+    missing = votes.select(F.col("post_id").alias("_mid")).distinct().join(ids, F.col("_mid") == F.col("_pid"), "left_anti")
+    return votes.join(missing, F.col("post_id") == F.col("_mid"), "left_semi").select(
         F.lit("vote").alias("kind"), F.col("vote_id").alias("id"), F.col("post_id").alias("target")
     )
-    return answers.unionByName(accepted).unionByName(lost_votes)
+
+
+def unresolved_references(owned: DataFrame, votes: DataFrame, index: DataFrame) -> DataFrame:
+    """Answers, accepted ids and votes whose target is not indexed, one row per input row."""
+    return unresolved_answers(owned).unionByName(unresolved_accepted(owned, index)).unionByName(unresolved_votes(votes, index))
 
 
 def mismatched_accepted_answers(owned: DataFrame, resolved: DataFrame, index: DataFrame) -> DataFrame:
@@ -220,3 +228,27 @@ def conflicting_post_ids(posts: DataFrame) -> DataFrame:
         .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") >= 2)
     )
+
+
+def retry_backlog(owned: DataFrame, post_lines: DataFrame) -> DataFrame:
+    """Untagged answers that come in an earlier file than their question.
+
+    Files are ordered by (file_time, file_name).  For each such answer row: its file and
+    ``resolved_in``, the earliest file holding an owned question with the parent's id,
+    which is where a file-by-file consumer can first credit the answer.
+    """
+    files = post_lines.select("file_name", "file_time").distinct()
+    order = files.select("file_name", F.row_number().over(Window.orderBy("file_time", "file_name")).alias("_seq"))
+    ranked = owned.join(order, "file_name", "inner")
+    first_question = (
+        ranked.where(F.col("post_type") == 1)
+        .groupBy("post_id")
+        .agg(F.min_by("file_name", "_seq").alias("resolved_in"), F.min("_seq").alias("_qseq"))
+        .withColumnRenamed("post_id", "_qid")
+    )
+    return (
+        ranked.where((F.col("post_type") == 2) & (F.size("tags") == 0))
+        .join(first_question, F.col("parent_id") == F.col("_qid"), "inner")
+        .where(F.col("_qseq") > F.col("_seq"))
+        .select("post_id", "file_name", "line_no", "resolved_in")
+    )

@@ -96,6 +96,11 @@ def mismatched_accepted_answers(spark: SparkSession, data_dir: str) -> DataFrame
     return A.mismatched_accepted_answers(d.owned, d.resolved, d.index)
 
 
+def stream_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Dump(spark, data_dir)
+    return A.retry_backlog(d.owned, d.post_lines)
+
+
 def ascii_tag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ascii_tag_labels(Dump(spark, data_dir).post_tags)
 

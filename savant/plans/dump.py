@@ -26,24 +26,37 @@ INPUT_TABLES = ["post_lines", "vote_lines", "user_lines", "committer_lines", "ac
 class Dump:
     """Derived tables of one input folder.  Nothing runs until a table is first used."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        materialize: bool = True,
+        tables: dict[str, DataFrame] | None = None,
+        work_dir: str | None = None,
+    ):
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
+        self.data_dir = data_dir.rstrip("/") if data_dir else None
         self.materialize = materialize
+        self.tables = dict(tables or {})
+        self._work_dir = work_dir
         apply_recommended_conf(spark)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if self.data_dir is None:
+            raise KeyError(f"no input table {name}")
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     @cached_property
     def work_dir(self) -> str:
-        return new_work_dir(self.spark, "dump")
+        return self._work_dir or new_work_dir(self.spark, "dump")
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
         path = f"{self.work_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # inputs
@@ -70,11 +83,15 @@ class Dump:
     # parsing
     @cached_property
     def posts(self) -> DataFrame:
+        if "posts" in self.tables:
+            return self.tables["posts"]
         full = S.keep_rows(S.classify_posts(self.post_lines), S.POST_COLUMNS + ["file_time"])
         return self._stored("posts", full)
 
     @cached_property
     def votes(self) -> DataFrame:
+        if "votes" in self.tables:
+            return self.tables["votes"]
         full = S.keep_rows(S.classify_votes(self.vote_lines), S.VOTE_COLUMNS + ["file_time"])
         return self._stored("votes", full)
 
@@ -101,6 +118,8 @@ class Dump:
 
     @cached_property
     def index(self) -> DataFrame:
+        if "post_index" in self.tables:
+            return self.tables["post_index"]
         return self._stored("post_index", A.post_index(self.resolved))
 
     @cached_property

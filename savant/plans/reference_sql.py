@@ -366,6 +366,31 @@ DUPLICATE_DUMP_ROWS_SQL = _with(
        GROUP BY ALL HAVING count(*) >= 2"""
 )
 
+POST_FILES_JOB_SQL = DAILY_POST_COUNTS_SQL
+VOTE_FILES_JOB_SQL = DAILY_VOTE_COUNTS_SQL
+TAG_VOTE_LAYOUT_SQL = DAILY_VOTE_COUNTS_SQL
+FULL_REFRESH_JOB_SQL = PROFILE_HEADLINE_SQL
+UPSERT_DAILY_COUNTS_SQL = DAILY_POST_COUNTS_SQL
+LOAD_COMMITTER_PROJECTS_SQL = _with("SELECT * FROM memberships")
+LOAD_USERS_TABLE_SQL = _with(
+    """SELECT user_id, reputation, r.name AS name, r.location AS location, r.email AS email, r.age AS age FROM (
+         SELECT user_id, reputation,
+                arg_max(struct_pack(name := name, location := location, email := email, age := age),
+                        struct_pack(t := file_time, f := file_name, l := line_no)) AS r
+         FROM users GROUP BY user_id, reputation)"""
+)
+STREAM_RETRY_BACKLOG_SQL = _with(
+    """, file_order AS (SELECT file_name, row_number() OVER (ORDER BY file_time, file_name) AS seq
+                          FROM (SELECT DISTINCT file_name, file_time FROM post_lines)),
+       first_question AS (
+         SELECT q.post_id, arg_min(q.file_name, f.seq) AS file_name, min(f.seq) AS seq
+         FROM owned q JOIN file_order f USING (file_name) WHERE q.post_type = 1 GROUP BY q.post_id)
+       SELECT a.post_id, a.file_name, a.line_no, fq.file_name AS resolved_in
+       FROM owned a JOIN file_order fa ON a.file_name = fa.file_name
+       JOIN first_question fq ON a.parent_id = fq.post_id
+       WHERE a.post_type = 2 AND len(a.tags) = 0 AND fq.seq > fa.seq"""
+)
+
 #: Reference SQL of every query that has one, by query name.
 REFERENCE_SQL = {
     name.removesuffix("_SQL").lower(): value

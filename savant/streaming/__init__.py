@@ -1,0 +1 @@
+"""Incremental consumption of dump files with Structured Streaming."""
