@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from savant.operators import approximate as X
 from savant.operators import attribution as A
 from savant.operators import counts as C
 from savant.operators import profile as P
@@ -225,6 +226,19 @@ def top_answerers_with_percentile(spark: SparkSession, data_dir: str, k: int = 1
     return R.top_answerers_with_percentile(Dump(spark, data_dir).tag_user_answers, k)
 
 
+def approx_answer_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_answer_percentile(Dump(spark, data_dir).tag_user_answers)
+
+
+def approx_vote_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Dump(spark, data_dir)
+    return X.approx_vote_percentile(d.vote_matrix, d.tag_user_answers)
+
+
+def approx_topic_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_topic_population(Dump(spark, data_dir).post_tags)
+
+
 # ---------------------------------------------------------------- accounts and profiles
 
 

@@ -30,14 +30,14 @@ LINE_TABLES = {"post": "post_lines", "vote": "vote_lines", "user": "user_lines",
 VOTE_LAYOUTS = {
     "daily_vote_counts_by_user": (
         ["user_id"],
-        [F.col("user_id"), F.col("tag"), F.col("post_type"), F.col("vote_type"), F.col("day").desc()],
+        ["user_id", "tag", "post_type", "vote_type", "-day"],
     ),
     "daily_vote_counts_by_tag": (
         ["tag"],
-        [F.col("tag"), F.col("post_type"), F.col("vote_type"), F.col("day").desc(), F.col("user_id")],
+        ["tag", "post_type", "vote_type", "-day", "user_id"],
     ),
 }
-LEADERBOARD_ORDER = [F.col("tag"), F.col("cnt").desc(), F.col("user_id")]
+LEADERBOARD_ORDER = ["tag", "-cnt", "user_id"]
 
 
 def _files(lines: DataFrame, kind: str) -> DataFrame:
@@ -101,7 +101,7 @@ class ExpertiseJobs:
                 "user_id", "reputation", "_r.name", "_r.location", "_r.email", "_r.age"
             )
             self.store.upsert(
-                "users", keyed, ["user_id", "reputation"], cluster_by=["user_id"], order=[F.col("user_id"), F.col("reputation").desc()]
+                "users", keyed, ["user_id", "reputation"], cluster_by=["user_id"], order=["user_id", "-reputation"]
             )
             self.store.publish("rejected_user_lines", S.rejected_from(classified))
             self._mark_files("user")
@@ -118,7 +118,7 @@ class ExpertiseJobs:
             if self.store.exists("committer_projects"):
                 members = members.unionByName(self.store.read("committer_projects")).distinct()
             self.store.publish(
-                "committer_projects", members, cluster_by=["committer_id"], order=[F.col("committer_id"), F.col("project")]
+                "committer_projects", members, cluster_by=["committer_id"], order=["committer_id", "project"]
             )
             self.store.publish("rejected_committer_lines", S.rejected_from(classified))
             self._mark_files("committer")
@@ -132,19 +132,19 @@ class ExpertiseJobs:
             d = self._dump()
             st = self.store
             st.publish("posts", d.posts, cluster_by=["post_id"])
-            st.publish("post_index", d.index, cluster_by=["post_id"], order=[F.col("post_id")])
-            st.publish("daily_question_views", C.daily_question_views(d.owned), order=[F.col("user_id"), F.col("day").desc()])
+            st.publish("post_index", d.index, cluster_by=["post_id"], order=["post_id"])
+            st.publish("daily_question_views", C.daily_question_views(d.owned), order=["user_id", "-day"])
             st.publish(
                 "daily_post_counts",
                 d.daily_posts,
                 cluster_by=["user_id"],
-                order=[F.col("user_id"), F.col("tag"), F.col("post_type"), F.col("day").desc()],
+                order=["user_id", "tag", "post_type", "-day"],
             )
             st.publish(
-                "daily_accepted_counts", d.daily_accepted, cluster_by=["user_id"], order=[F.col("user_id"), F.col("tag"), F.col("day").desc()]
+                "daily_accepted_counts", d.daily_accepted, cluster_by=["user_id"], order=["user_id", "tag", "-day"]
             )
             daily = st.read("daily_post_counts")
-            st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"], order=[F.col("tag"), F.col("user_id")])
+            st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"], order=["tag", "user_id"])
             st.publish("tag_user_answers", C.tag_user_answers(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
             index = st.read("post_index")
             st.publish("unresolved_post_references", A.unresolved_answers(d.owned).unionByName(A.unresolved_accepted(d.owned, index)))
@@ -183,8 +183,8 @@ class ExpertiseJobs:
             st = self.store
             projects = P.committer_projects(st.read("committer_projects"))
             reputations = P.user_reputation(st.read("users"), "min")
-            st.publish("link_accounts", P.link_accounts(self.inputs["accounts"], reputations, projects), order=[F.col("account_id")])
-            st.publish("expertise_score", P.expertise_score(st.read("link_accounts")), order=[F.col("account_id")])
+            st.publish("link_accounts", P.link_accounts(self.inputs["accounts"], reputations, projects), order=["account_id"])
+            st.publish("expertise_score", P.expertise_score(st.read("link_accounts")), order=["account_id"])
 
         return self._step("accounts", run)
 
@@ -202,7 +202,7 @@ class ExpertiseJobs:
             totals = C.user_totals(topic_posts, topic_accepted, matrix)
             linked = st.read("link_accounts")
             projects = P.committer_projects(st.read("committer_projects"))
-            st.publish("user_totals", totals, cluster_by=["user_id"], order=[F.col("user_id")])
+            st.publish("user_totals", totals, cluster_by=["user_id"], order=["user_id"])
             headline = P.profile_headline(linked, projects, st.read("user_totals"))
             tables = {
                 "topic_posts": topic_posts,
@@ -213,7 +213,7 @@ class ExpertiseJobs:
                 "percentile": R.vote_percentile(matrix, st.read("tag_user_answers")),
             }
             lists = P.profile_lists(tables, P.linked_users(linked))
-            st.publish("user_profiles", P.user_profiles(headline, lists), order=[F.col("account_id")])
+            st.publish("user_profiles", P.user_profiles(headline, lists), order=["account_id"])
 
         return self._step("profiles", run)
 

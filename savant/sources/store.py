@@ -68,16 +68,17 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def publish(self, name: str, df: DataFrame, cluster_by: list[str] | None = None, order: list[Column] | None = None) -> int:
+    def publish(self, name: str, df: DataFrame, cluster_by: list[str] | None = None, order: list[str] | None = None) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number.
 
-        ``cluster_by`` range-partitions the rows and ``order`` sorts them within each
-        file, so a reader filtering on the leading key skips most row groups.
+        ``cluster_by`` range-partitions the rows and ``order`` (column names, a leading
+        ``-`` meaning descending) sorts them within each file, so a reader filtering on
+        the leading key skips most row groups.
         """
         if cluster_by:
             df = df.repartitionByRange(*cluster_by)
         if order:
-            df = df.sortWithinPartitions(*order)
+            df = df.sortWithinPartitions(*sort_columns(order))
         versions = self.versions(name)
         version = (versions[-1] if versions else 0) + 1
         tmp = f"{self.root}/{name}/_tmp_{uuid.uuid4().hex}"
@@ -122,7 +123,12 @@ class TableStore:
         return self.publish(name, totals, **layout)
 
 
-def write_layouts(store: TableStore, df: DataFrame, layouts: dict[str, tuple[list[str], list[Column]]]) -> dict[str, int]:
+def sort_columns(order: list[str]) -> list[Column]:
+    """Column names to sort keys; a leading ``-`` means descending."""
+    return [F.col(c[1:]).desc() if c.startswith("-") else F.col(c).asc() for c in order]
+
+
+def write_layouts(store: TableStore, df: DataFrame, layouts: dict[str, tuple[list[str], list[str]]]) -> dict[str, int]:
     """Store one result several times, each copy clustered for one access path."""
     return {name: store.publish(name, df, cluster_by=cluster, order=order) for name, (cluster, order) in layouts.items()}
 
