@@ -2,13 +2,17 @@
 
 import pytest
 
-from savant.plans import catalog
+from savant.plans import catalog, jobs
 from savant.plans.reference_sql import REFERENCE_SQL
 
 from .compare import assert_same_rows
 
 
+def _query(name):
+    return getattr(catalog, name, None) or getattr(jobs, name)
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference(spark, sf001, name):
-    df = getattr(catalog, name)(spark, sf001)
+    df = _query(name)(spark, sf001)
     assert_same_rows(df, sf001, REFERENCE_SQL[name])
