@@ -86,6 +86,11 @@ def tag_answer_downvotes(daily_votes: DataFrame) -> DataFrame:
     return _tag_votes(daily_votes, ANSWER, DOWN)
 
 
+def topic_population(tag_user_answers: DataFrame) -> DataFrame:
+    """Number of answerers per tag (one row per user in the tag's answer counts)."""
+    return tag_user_answers.groupBy("tag").agg(F.count(F.lit(1)).alias("answerers"))
+
+
 def _sum_when(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("cnt"))), F.lit(0)).cast("bigint")
 

@@ -182,8 +182,7 @@ def topic_vote_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    tua = Dump(spark, data_dir).tag_user_answers
-    return tua.groupBy("tag").agg(F.count(F.lit(1)).alias("answerers"))
+    return C.topic_population(Dump(spark, data_dir).tag_user_answers)
 
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:

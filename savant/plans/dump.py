@@ -4,7 +4,8 @@
 ``user_lines``, ``committer_lines``, ``accounts``) and exposes every derived table as a
 DataFrame.  Parsed posts, parsed votes and the post index are written once as Parquet
 under the session's checkpoint folder: the XML is parsed once, lineage is cut, and every
-later plan reads only the columns it needs.
+later plan reads only the columns it needs.  The three daily count tables are stored the
+same way, since nearly every roll-up, percentile and profile reads them more than once.
 """
 
 from __future__ import annotations
@@ -137,15 +138,15 @@ class Dump:
     # daily counts and roll-ups
     @cached_property
     def daily_posts(self) -> DataFrame:
-        return C.daily_post_counts(self.post_tags)
+        return self._stored("daily_post_counts", C.daily_post_counts(self.post_tags))
 
     @cached_property
     def daily_votes(self) -> DataFrame:
-        return C.daily_vote_counts(self.vote_credits)
+        return self._stored("daily_vote_counts", C.daily_vote_counts(self.vote_credits))
 
     @cached_property
     def daily_accepted(self) -> DataFrame:
-        return C.daily_accepted_counts(self.accepted_tags)
+        return self._stored("daily_accepted_counts", C.daily_accepted_counts(self.accepted_tags))
 
     @cached_property
     def tag_user_answers(self) -> DataFrame:
