@@ -82,13 +82,15 @@ def to_day(c: Column | str) -> Column:
 
 
 def typed_attribute(c: Column | str, default, dtype: str) -> Column:
-    """An absent attribute (null) takes ``default``; a present one is cast to ``dtype``.
+    """An absent attribute (null) takes ``default``; a present one must be an integer.
 
-    A present value that does not parse gives null, which the parsers report as a bad
-    number instead of silently defaulting it.
+    A present value that is not an optionally signed run of digits, or that does not fit
+    ``dtype``, gives null, which the parsers report as a bad number instead of silently
+    defaulting it.
     """
     v = _col(c)
-    return F.when(v.isNull(), F.lit(default).cast(dtype)).otherwise(v.try_cast(dtype))
+    parsed = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(dtype))
+    return F.when(v.isNull(), F.lit(default).cast(dtype)).otherwise(parsed)
 
 
 def ascii_label(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from savant.functions.columns import split_tags, to_day
+from savant.functions.columns import split_tags, to_day, typed_attribute
 from savant.sources.xml_lines import BLANK_PATTERN, raw_attribute, text_attribute, with_attributes, with_decoded
 
 LINE_COLUMNS = ["file_name", "file_time", "line_no", "line"]
@@ -51,15 +51,6 @@ USER_COLUMNS = ["file_name", "line_no", "user_id", "reputation", "name", "locati
 COMMITTER_COLUMNS = ["file_name", "line_no", "committer_id", "project"]
 REJECTED_COLUMNS = ["kind", "file_name", "line_no", "reason", "line"]
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def _number(attr: str, dtype: str) -> Column:
-    """A present integer attribute as ``dtype``; null when absent or not an integer."""
-    text = text_attribute(attr)
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(dtype))
-
-
 def _classify_xml(lines: DataFrame, kind: str, numbers, dated: bool, texts: dict[str, str]) -> DataFrame:
     """Shared body of the three XML classifiers.
 
@@ -69,22 +60,20 @@ def _classify_xml(lines: DataFrame, kind: str, numbers, dated: bool, texts: dict
     """
     wanted = [attr for attr, *_ in numbers] + list(texts.values()) + (["CreationDate"] if dated else [])
     base = with_decoded(with_attributes(lines.select(*LINE_COLUMNS), wanted), wanted)
-    typed: dict[str, Column] = {}
+    base = base.withColumns(
+        {f"_num_{attr}": typed_attribute(text_attribute(attr), default, dtype) for attr, _, dtype, default in numbers}
+    )
+    typed: dict[str, Column] = {name: F.col(f"_num_{attr}") for attr, name, *_ in numbers}
     bad_number = F.lit(False)
-    for attr, name, dtype, default in numbers:
-        present = raw_attribute(attr).isNotNull()
-        value = _number(attr, dtype)
-        typed[name] = F.when(present, value).otherwise(F.lit(default).cast(dtype))
-        bad_number = bad_number | (present & value.isNull())
+    for attr, *_ in numbers:
+        bad_number = bad_number | (raw_attribute(attr).isNotNull() & F.col(f"_num_{attr}").isNull())
     flags = [bad_number.alias("_bad_number")]
     if dated:
         created = text_attribute("CreationDate")
         typed["day"] = to_day(created)
         flags.append(created.isNull().alias("_no_date"))
     for name, attr in texts.items():
-        typed[name] = text_attribute(attr)
-    if "tags" in typed:
-        typed["tags"] = split_tags(typed["tags"])
+        typed[name] = split_tags(text_attribute(attr)) if name == "tags" else text_attribute(attr)
     staged = base.select(*LINE_COLUMNS, "_shape", *[e.alias(n) for n, e in typed.items()], *flags)
 
     reason = F.when(F.col("_shape") == "malformed", "malformed")
