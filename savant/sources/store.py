@@ -68,12 +68,20 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def publish(self, name: str, df: DataFrame, cluster_by: list[str] | None = None, order: list[str] | None = None) -> int:
+    def publish(
+        self,
+        name: str,
+        df: DataFrame,
+        cluster_by: list[str] | None = None,
+        order: list[str] | None = None,
+        batch: int | None = None,
+    ) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number.
 
         ``cluster_by`` range-partitions the rows and ``order`` (column names, a leading
         ``-`` meaning descending) sorts them within each file, so a reader filtering on
-        the leading key skips most row groups.
+        the leading key skips most row groups.  ``batch`` tags the version with the
+        stream batch that produced it (see :meth:`read_before`).
         """
         if cluster_by:
             df = df.repartitionByRange(*cluster_by)
@@ -83,10 +91,42 @@ class TableStore:
         version = (versions[-1] if versions else 0) + 1
         tmp = f"{self.root}/{name}/_tmp_{uuid.uuid4().hex}"
         df.write.parquet(tmp)
+        if batch is not None:
+            self._fs.create(self._Path(f"{tmp}/_batch_{batch}"), True).close()
         if not self._rename(tmp, self.path(name, version)):
             raise RuntimeError(f"another writer published version {version} of {name}")
         return version
 
+    def batch_of(self, name: str, version: int) -> int | None:
+        """The stream batch a version was published for, if it was tagged."""
+        for child in self._children(self.path(name, version)):
+            if child.startswith("_batch_"):
+                return int(child.removeprefix("_batch_"))
+        return None
+
+    def version_before(self, name: str, batch: int) -> int | None:
+        """The newest version published by a batch earlier than ``batch``."""
+        for v in reversed(self.versions(name)):
+            tag = self.batch_of(name, v)
+            if tag is not None and tag < batch:
+                return v
+        return None
+
+    def read_before(self, name: str, batch: int) -> DataFrame | None:
+        """The table as it stood before ``batch``: a consistent snapshot for replays."""
+        v = self.version_before(name, batch)
+        return None if v is None else self.spark.read.parquet(self.path(name, v))
+
+    def published_for(self, name: str, batch: int) -> bool:
+        """Whether a version tagged with ``batch`` exists (tags grow with the versions)."""
+        for v in reversed(self.versions(name)):
+            tag = self.batch_of(name, v)
+            if tag == batch:
+                return True
+            if tag is not None and tag < batch:
+                return False
+        return False
+
     def upsert(self, name: str, new: DataFrame, key: list[str], **layout) -> int:
         """Merge ``new`` into ``name``: a new row replaces the stored row with its key."""
         if self.exists(name):
@@ -108,17 +148,31 @@ class TableStore:
             return False
         return True
 
+    def delta(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/_deltas/delta_batch={batch_id}")
+
+    def deltas_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """All deltas of batches earlier than ``batch_id``."""
+        folder = f"{self.root}/{name}/_deltas"
+        earlier = [c for c in self._children(folder) if c.startswith("delta_batch=") and int(c.split("=")[1]) < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{c}" for c in earlier]).drop("delta_batch")
+
     def deltas(self, name: str) -> DataFrame | None:
         folder = f"{self.root}/{name}/_deltas"
         if not self._children(folder):
             return None
         return self.spark.read.parquet(folder).drop("delta_batch")
 
-    def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", **layout) -> int:
-        """Publish the sum of all stored deltas per key as the next version."""
-        deltas = self.deltas(name)
-        if deltas is None:
+    def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", sources: list[str] | None = None, **layout) -> int:
+        """Publish the sum per key of all stored deltas (of ``name``, or of ``sources``)."""
+        frames = [d for d in (self.deltas(src) for src in (sources or [name])) if d is not None]
+        if not frames:
             raise FileNotFoundError(f"no deltas for {name}")
+        deltas = frames[0]
+        for f in frames[1:]:
+            deltas = deltas.unionByName(f)
         totals = deltas.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure)).where(F.col(measure) != 0)
         return self.publish(name, totals, **layout)
 

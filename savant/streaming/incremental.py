@@ -1,0 +1,225 @@
+"""Crediting that follows arriving files without recomputing the history.
+
+Rows never disappear, so every count is a sum of signed contributions.  A batch adds the
+contributions of its own rows and corrects those of earlier rows whose *target* changed:
+
+* an untagged answer is credited with the tags of its question's best version; when a
+  batch brings a question (or a better version of one), earlier answers to it are
+  re-credited: minus the old tags, plus the new;
+* a vote or an acceptance is credited through the post index; when a batch changes the
+  index entry of a post, earlier votes on it and acceptances of it are re-credited the
+  same way.  A vote or an answer whose target has not arrived simply waits: it is
+  credited by the batch that brings the target.
+
+Each batch therefore shuffles its own rows plus the rows that point at what it changed;
+earlier rows are only scanned by column and filtered with a semi-join on the (small)
+set of changed ids.  Per-batch contributions are stored as deltas under the batch id and
+the published counts are their sums, so a replayed batch adds nothing.  State tables
+(question versions, index, backlogs) are published as versions tagged with the batch,
+and a batch always reads the state as it stood before it, so a replay after a crash
+sees the same inputs.  Post and vote files are consumed by one driver, one batch at a
+time.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from savant.operators import attribution as A
+from savant.operators import counts as C
+from savant.plans.jobs import LEADERBOARD_ORDER, VOTE_LAYOUTS
+from savant.sources.store import TableStore
+
+QUESTION_BEST = ["post_id", "day", "user_id", "tags"]
+
+
+def _union(frames: list[DataFrame | None]) -> DataFrame | None:
+    present = [f for f in frames if f is not None]
+    return reduce(DataFrame.unionByName, present) if present else None
+
+
+def _best_questions(rows: DataFrame) -> DataFrame:
+    """(post_id, day, user_id, tags): per question id, the greatest (day, user_id, tags)."""
+    best = F.max(F.struct("day", "user_id", "tags"))
+    return rows.groupBy("post_id").agg(best.alias("_b")).select("post_id", "_b.day", "_b.user_id", "_b.tags")
+
+
+def _best_entries(rows: DataFrame) -> DataFrame:
+    """Index entries: per post id the row with the greatest (day, user_id, tags, post_type)."""
+    best = F.max(F.struct("day", "user_id", "tags", "post_type"))
+    return rows.groupBy("post_id").agg(best.alias("_b")).select("post_id", "_b.post_type", "_b.user_id", "_b.tags")
+
+
+def _post_contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Signed daily post contributions of rows carrying (user_id, day, post_type, tags)."""
+    return (
+        rows.where(F.col("user_id") > 0)
+        .select("day", "user_id", F.explode("tags").alias("tag"), "post_type")
+        .where(F.col("tag") != "")
+        .withColumn("cnt", F.lit(sign).cast("bigint"))
+    )
+
+
+def _accepted_contributions(questions: DataFrame, entries: DataFrame, sign: int) -> DataFrame:
+    owners = entries.where(F.col("user_id") > 0).select(F.col("post_id").alias("_t"), F.col("user_id").alias("_o"))
+    return (
+        questions.join(owners, F.col("accepted_id") == F.col("_t"), "inner")
+        .select("day", F.col("_o").alias("user_id"), F.explode("tags").alias("tag"))
+        .where(F.col("tag") != "")
+        .withColumn("cnt", F.lit(sign).cast("bigint"))
+    )
+
+
+def _vote_contributions(votes: DataFrame, entries: DataFrame, sign: int) -> DataFrame:
+    credits = A.vote_credits(votes, entries)
+    return credits.select(*C.DAILY_VOTE_KEYS, (F.col("n") * sign).cast("bigint").alias("cnt"))
+
+
+def _net(df: DataFrame | None, keys: list[str]) -> DataFrame | None:
+    if df is None:
+        return None
+    return df.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")).where(F.col("cnt") != 0)
+
+
+class IncrementalCredits:
+    """Applies one post or vote batch to the stored counts and state."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def apply_posts(self, b: int) -> None:
+        """Credit the stored rows of post batch ``b`` (``posts`` delta) and re-credit."""
+        st = self.store
+        rows = A.owned_posts(st.delta("posts", b))
+        earlier_all = st.deltas_before("posts", b)
+        earlier = A.owned_posts(earlier_all) if earlier_all is not None else None
+        old_best = st.read_before("questions_best", b)
+        old_index = st.read_before("post_index", b)
+
+        # question versions
+        batch_best = _best_questions(rows.where(F.col("post_type") == 1))
+        touched_old = old_best.join(batch_best.select("post_id"), "post_id", "left_semi") if old_best is not None else None
+        merged = _best_questions(_union([touched_old, batch_best]))
+        changed = merged.exceptAll(touched_old) if touched_old is not None else merged
+        if not st.published_for("questions_best", b) and not changed.isEmpty():
+            kept = old_best.join(changed.select("post_id"), "post_id", "left_anti") if old_best is not None else None
+            st.publish("questions_best", _union([kept, changed]).select(*QUESTION_BEST), cluster_by=["post_id"], batch=b)
+        best = st.read_before("questions_best", b + 1)
+        changed_ids = changed.select(F.col("post_id").alias("_cid"))
+
+        # inherited tags of untagged answers
+        def inherit(answers: DataFrame, questions: DataFrame) -> DataFrame:
+            q = questions.select(F.col("post_id").alias("_qid"), F.col("tags").alias("_qtags"))
+            return answers.join(q, F.col("parent_id") == F.col("_qid"), "inner").withColumn("tags", F.col("_qtags")).drop("_qid", "_qtags")
+
+        untagged = (F.col("post_type") == 2) & (F.size("tags") == 0)
+        new_answers = inherit(rows.where(untagged), best)
+        moved = None
+        if earlier is not None:
+            affected = earlier.where(untagged).join(changed_ids, F.col("parent_id") == F.col("_cid"), "left_semi")
+            old_credit = inherit(affected, touched_old) if touched_old is not None else None
+            new_credit = inherit(affected, changed)
+            moved = (old_credit, new_credit)
+        direct = rows.where((F.col("post_type") == 1) | (F.size("tags") > 0))
+        post_parts = [_post_contributions(direct, 1), _post_contributions(new_answers, 1)]
+        if moved is not None:
+            if moved[0] is not None:
+                post_parts.append(_post_contributions(moved[0], -1))
+            post_parts.append(_post_contributions(moved[1], 1))
+        st.write_delta("daily_post_counts", b, _net(_union(post_parts), C.DAILY_POST_KEYS))
+        st.write_delta("daily_question_views", b, C.daily_question_views(rows))
+
+        # index entries that may have changed
+        touched_ids = _union(
+            [
+                rows.where(F.col("post_type") == 1).select("post_id"),
+                new_answers.select("post_id"),
+                moved[1].select("post_id") if moved is not None else None,
+            ]
+        ).distinct().withColumnRenamed("post_id", "_iid")
+        everything = _union([earlier, rows])
+        q_rows = everything.where(F.col("post_type") == 1).join(touched_ids, F.col("post_id") == F.col("_iid"), "left_semi")
+        a_rows = inherit(everything.where(untagged).join(touched_ids, F.col("post_id") == F.col("_iid"), "left_semi"), best)
+        cols = ["post_id", "post_type", "user_id", "day", "tags"]
+        entries = _best_entries(q_rows.select(*cols).unionByName(a_rows.select(*cols)))
+        old_entries = old_index.join(touched_ids, F.col("post_id") == F.col("_iid"), "left_semi") if old_index is not None else None
+        new_entries = entries.exceptAll(old_entries) if old_entries is not None else entries
+        if not st.published_for("post_index", b) and not new_entries.isEmpty():
+            kept = old_index.join(new_entries.select("post_id"), "post_id", "left_anti") if old_index is not None else None
+            st.publish("post_index", _union([kept, new_entries]).select(*A.INDEX_COLUMNS), cluster_by=["post_id"], batch=b)
+        moved_ids = new_entries.select(F.col("post_id").alias("_mid"))
+        old_moved = old_entries.join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi") if old_entries is not None else None
+        index = st.read_before("post_index", b + 1)
+
+        # acceptances: this batch's questions, and earlier ones whose target moved
+        questions_b = rows.where(F.col("post_type") == 1).select("accepted_id", "day", "tags")
+        acc_parts = [_accepted_contributions(questions_b, index, 1)]
+        if earlier is not None:
+            earlier_q = earlier.where(F.col("post_type") == 1).select("accepted_id", "day", "tags")
+            pointing = earlier_q.join(moved_ids, F.col("accepted_id") == F.col("_mid"), "left_semi")
+            acc_parts.append(_accepted_contributions(pointing, new_entries, 1))
+            if old_moved is not None:
+                acc_parts.append(_accepted_contributions(pointing, old_moved, -1))
+        st.write_delta("daily_accepted_counts", b, _net(_union(acc_parts), C.DAILY_ACCEPTED_KEYS))
+
+        # votes already stored on posts whose entry moved
+        votes = st.deltas("votes")
+        if votes is not None:
+            on_moved = votes.join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi")
+            parts = [_vote_contributions(on_moved, new_entries, 1)]
+            if old_moved is not None:
+                parts.append(_vote_contributions(on_moved, old_moved, -1))
+            st.write_delta("vote_recredits", b, _net(_union(parts), C.DAILY_VOTE_KEYS))
+
+        # backlogs shrink as targets arrive
+        if not st.published_for("answer_backlog", b):
+            waiting = _union([st.read_before("answer_backlog", b), rows.where(untagged)])
+            resolved = best.select(F.col("post_id").alias("_q"))
+            st.publish("answer_backlog", waiting.join(resolved, F.col("parent_id") == F.col("_q"), "left_anti"), batch=b)
+        if not st.published_for("accepted_backlog", b):
+            asked = rows.where((F.col("post_type") == 1) & (F.col("accepted_id") != -1))
+            waiting = _union([st.read_before("accepted_backlog", b), asked])
+            known = index.select(F.col("post_id").alias("_t"))
+            st.publish("accepted_backlog", waiting.join(known, F.col("accepted_id") == F.col("_t"), "left_anti"), batch=b)
+        self._publish_counts()
+
+    def apply_votes(self, v: int) -> None:
+        """Credit the stored votes of vote batch ``v`` against the current index."""
+        st = self.store
+        votes = st.delta("votes", v)
+        index = st.read("post_index") if st.exists("post_index") else None
+        if index is not None:
+            st.write_delta("vote_credits", v, _net(_vote_contributions(votes, index, 1), C.DAILY_VOTE_KEYS))
+        self._publish_counts()
+
+    def vote_backlog(self) -> DataFrame | None:
+        """Votes whose post is not indexed yet; they are credited when it arrives."""
+        votes = self.store.deltas("votes")
+        if votes is None or not self.store.exists("post_index"):
+            return votes
+        return A.unresolved_votes(votes, self.store.read("post_index"))
+
+    def _publish_counts(self) -> None:
+        st = self.store
+        if st.deltas("daily_post_counts") is not None:
+            st.publish_sum("daily_post_counts", C.DAILY_POST_KEYS, cluster_by=["user_id"])
+            st.publish_sum("daily_accepted_counts", C.DAILY_ACCEPTED_KEYS, cluster_by=["user_id"])
+            st.publish_sum("daily_question_views", ["day", "user_id"], measure="views")
+            daily = st.read("daily_post_counts")
+            st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"])
+            st.publish("tag_user_answers", C.tag_user_answers(daily), cluster_by=["tag"])
+        sources = [s for s in ("vote_credits", "vote_recredits") if st.deltas(s) is not None]
+        if sources:
+            for name, (cluster, order) in VOTE_LAYOUTS.items():
+                st.publish_sum(name, C.DAILY_VOTE_KEYS, sources=sources, cluster_by=cluster, order=order)
+            daily = st.read("daily_vote_counts_by_user")
+            for name, make in [
+                ("tag_question_upvotes", C.tag_question_upvotes),
+                ("tag_question_downvotes", C.tag_question_downvotes),
+                ("tag_answer_upvotes", C.tag_answer_upvotes),
+                ("tag_answer_downvotes", C.tag_answer_downvotes),
+            ]:
+                st.publish(name, make(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
