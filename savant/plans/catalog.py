@@ -47,7 +47,9 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Dump(spark, data_dir)
-    return reports.dump_file_manifest(d.post_lines, d.vote_lines, d.user_lines, d.committer_lines)
+    return reports.manifest_from(
+        {"post": d.classified_posts, "vote": d.classified_votes, "user": d.classified_users, "committer": d.classified_committers}
+    )
 
 
 def duplicate_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@
 ``user_lines``, ``committer_lines``, ``accounts``) and exposes every derived table as a
 DataFrame.  Parsed posts, parsed votes and the post index are written once as Parquet
 under the session's checkpoint folder: the XML is parsed once, lineage is cut, and every
-later plan reads only the columns it needs.  The three daily count tables are stored the
+later plan reads only the columns it needs.  Each line table is classified once; parsed
+rows and rejected lines are both read from that stored classification.  The three daily count tables are stored the
 same way, since nearly every roll-up, percentile and profile reads them more than once.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from savant.operators import attribution as A
 from savant.operators import counts as C
@@ -81,24 +83,54 @@ class Dump:
     def accounts(self) -> DataFrame:
         return self.table("accounts")
 
-    # parsing
+    # parsing: each line table is classified once and stored; rows and rejections are
+    # then plain filters on the stored table, pushed down into the Parquet scan.
+    def _classified(self, name: str, classify) -> DataFrame:
+        lines = self.table(f"{name}_lines")
+        classified = classify(lines).withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
+        return self._stored(f"classified_{name}", classified)
+
+    @cached_property
+    def classified_posts(self) -> DataFrame:
+        return self._classified("post", S.classify_posts)
+
+    @cached_property
+    def classified_votes(self) -> DataFrame:
+        return self._classified("vote", S.classify_votes)
+
+    @cached_property
+    def classified_users(self) -> DataFrame:
+        return self._classified("user", S.classify_users)
+
+    @cached_property
+    def classified_committers(self) -> DataFrame:
+        return S.classify_committers(self.committer_lines)
+
+    @staticmethod
+    def _rows(classified: DataFrame, columns: list[str]) -> DataFrame:
+        return classified.where(F.col("outcome") == "row").select(*columns)
+
     @cached_property
     def posts(self) -> DataFrame:
         if "posts" in self.tables:
             return self.tables["posts"]
-        full = S.keep_rows(S.classify_posts(self.post_lines), S.POST_COLUMNS + ["file_time"])
-        return self._stored("posts", full)
+        if not self.materialize:
+            return S.keep_rows(S.classify_posts(self.post_lines), S.POST_COLUMNS + ["file_time"])
+        return self._rows(self.classified_posts, S.POST_COLUMNS + ["file_time"])
 
     @cached_property
     def votes(self) -> DataFrame:
         if "votes" in self.tables:
             return self.tables["votes"]
-        full = S.keep_rows(S.classify_votes(self.vote_lines), S.VOTE_COLUMNS + ["file_time"])
-        return self._stored("votes", full)
+        if not self.materialize:
+            return S.keep_rows(S.classify_votes(self.vote_lines), S.VOTE_COLUMNS + ["file_time"])
+        return self._rows(self.classified_votes, S.VOTE_COLUMNS + ["file_time"])
 
     @cached_property
     def users(self) -> DataFrame:
-        return S.keep_rows(S.classify_users(self.user_lines), S.USER_COLUMNS + ["file_time"])
+        if not self.materialize:
+            return S.keep_rows(S.classify_users(self.user_lines), S.USER_COLUMNS + ["file_time"])
+        return self._rows(self.classified_users, S.USER_COLUMNS + ["file_time"])
 
     @cached_property
     def committers(self) -> DataFrame:
@@ -106,7 +138,15 @@ class Dump:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return S.rejected_lines(self.post_lines, self.vote_lines, self.user_lines, self.committer_lines)
+        if not self.materialize:
+            return S.rejected_lines(self.post_lines, self.vote_lines, self.user_lines, self.committer_lines)
+        parts = [
+            self.classified_posts.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS),
+            self.classified_votes.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS),
+            self.classified_users.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS),
+            S.rejected_from(self.classified_committers),
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
     # attribution
     @cached_property

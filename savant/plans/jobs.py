@@ -94,8 +94,8 @@ class ExpertiseJobs:
         """Parse user lines, quarantine the unusable ones, upsert by (user_id, reputation)."""
 
         def run():
-            classified = S.classify_users(self.inputs["user_lines"])
-            users = S.keep_rows(classified, S.USER_COLUMNS + ["file_time"])
+            d = self._dump()
+            users = d.users
             latest = F.max_by(F.struct("name", "location", "email", "age"), F.struct("file_time", "file_name", "line_no"))
             keyed = users.groupBy("user_id", "reputation").agg(latest.alias("_r")).select(
                 "user_id", "reputation", "_r.name", "_r.location", "_r.email", "_r.age"
@@ -103,7 +103,7 @@ class ExpertiseJobs:
             self.store.upsert(
                 "users", keyed, ["user_id", "reputation"], cluster_by=["user_id"], order=["user_id", "-reputation"]
             )
-            self.store.publish("rejected_user_lines", S.rejected_from(classified))
+            self.store.publish("rejected_user_lines", d.classified_users.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS))
             self._mark_files("user")
 
         return self._step("load_users", run)
@@ -131,6 +131,7 @@ class ExpertiseJobs:
         def run():
             d = self._dump()
             st = self.store
+            st.publish("rejected_post_lines", d.classified_posts.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS))
             st.publish("posts", d.posts, cluster_by=["post_id"])
             st.publish("post_index", d.index, cluster_by=["post_id"], order=["post_id"])
             st.publish("daily_question_views", C.daily_question_views(d.owned), order=["user_id", "-day"])
@@ -148,7 +149,6 @@ class ExpertiseJobs:
             st.publish("tag_user_answers", C.tag_user_answers(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
             index = st.read("post_index")
             st.publish("unresolved_post_references", A.unresolved_answers(d.owned).unionByName(A.unresolved_accepted(d.owned, index)))
-            st.publish("rejected_post_lines", S.rejected_from(S.classify_posts(self.inputs["post_lines"])))
             self._mark_files("post")
 
         return self._step("post_batch", run)
@@ -158,8 +158,9 @@ class ExpertiseJobs:
 
         def run():
             st = self.store
-            classified = S.classify_votes(self.inputs["vote_lines"])
-            st.publish("votes", S.keep_rows(classified, S.VOTE_COLUMNS + ["file_time"]))
+            d = self._dump()
+            st.publish("votes", d.votes)
+            st.publish("rejected_vote_lines", d.classified_votes.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS))
             votes, index = st.read("votes"), st.read("post_index")
             write_layouts(st, C.daily_vote_counts(A.vote_credits(votes, index)), VOTE_LAYOUTS)
             daily = st.read("daily_vote_counts_by_user")
@@ -171,7 +172,6 @@ class ExpertiseJobs:
             ]:
                 st.publish(name, make(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
             st.publish("unresolved_vote_references", A.unresolved_votes(votes, index))
-            st.publish("rejected_vote_lines", S.rejected_from(classified))
             self._mark_files("vote")
 
         return self._step("vote_batch", run)

@@ -22,17 +22,21 @@ def dump_file_manifest(post_lines, vote_lines, user_lines, committer_lines) -> D
     runs over one row per file.
     """
     tables = {"post": post_lines, "vote": vote_lines, "user": user_lines, "committer": committer_lines}
+    return manifest_from({kind: KINDS[kind](df) for kind, df in tables.items()})
+
+
+def manifest_from(classified: dict[str, DataFrame]) -> DataFrame:
+    """The manifest from already classified line tables, one per kind."""
     per_file = reduce(
         DataFrame.unionByName,
         [
-            KINDS[kind](df)
-            .groupBy("kind", "file_name", "file_time")
+            df.groupBy("kind", "file_name", "file_time")
             .agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.count(F.when(F.col("outcome") == "row", 1)).alias("parsed"),
                 F.count(F.when(F.col("outcome") == "rejected", 1)).alias("rejected"),
             )
-            for kind, df in tables.items()
+            for kind, df in classified.items()
         ],
     )
     order = Window.partitionBy("kind").orderBy("file_time", "file_name")

@@ -75,6 +75,7 @@ class TableStore:
         cluster_by: list[str] | None = None,
         order: list[str] | None = None,
         batch: int | None = None,
+        markers: list[str] | None = None,
     ) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number.
 
@@ -91,8 +92,8 @@ class TableStore:
         version = (versions[-1] if versions else 0) + 1
         tmp = f"{self.root}/{name}/_tmp_{uuid.uuid4().hex}"
         df.write.parquet(tmp)
-        if batch is not None:
-            self._fs.create(self._Path(f"{tmp}/_batch_{batch}"), True).close()
+        for marker in ([f"_batch_{batch}"] if batch is not None else []) + list(markers or []):
+            self._fs.create(self._Path(f"{tmp}/{marker}"), True).close()
         if not self._rename(tmp, self.path(name, version)):
             raise RuntimeError(f"another writer published version {version} of {name}")
         return version
@@ -165,16 +166,53 @@ class TableStore:
             return None
         return self.spark.read.parquet(folder).drop("delta_batch")
 
+    def _delta_ids(self, name: str) -> list[int]:
+        folder = f"{self.root}/{name}/_deltas"
+        return sorted(int(c.split("=")[1]) for c in self._children(folder) if c.startswith("delta_batch="))
+
+    def _through(self, name: str, version: int) -> dict[str, int]:
+        """Per delta source, the last batch a version of a summed table includes."""
+        out = {}
+        for child in self._children(self.path(name, version)):
+            if child.startswith("_through_"):
+                source, batch = child.removeprefix("_through_").rsplit("_", 1)
+                out[source] = int(batch)
+        return out
+
     def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", sources: list[str] | None = None, **layout) -> int:
-        """Publish the sum per key of all stored deltas (of ``name``, or of ``sources``)."""
-        frames = [d for d in (self.deltas(src) for src in (sources or [name])) if d is not None]
-        if not frames:
-            raise FileNotFoundError(f"no deltas for {name}")
-        deltas = frames[0]
-        for f in frames[1:]:
-            deltas = deltas.unionByName(f)
-        totals = deltas.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure)).where(F.col(measure) != 0)
-        return self.publish(name, totals, **layout)
+        """Publish the per-key sum of the deltas of ``sources`` (default: ``name`` itself).
+
+        The newest version records, per source, the last batch it includes; the next
+        version is that version plus only the newer deltas, so publishing costs the size
+        of the table plus the new batches, not the whole history.  Batches of one source
+        are stored in increasing order, one at a time.
+        """
+        sources = sources or [name]
+        versions = self.versions(name)
+        latest = versions[-1] if versions else None
+        through = self._through(name, latest) if latest is not None else {}
+        fresh, upto = [], dict(through)
+        for src in sources:
+            ids = [i for i in self._delta_ids(src) if i > through.get(src, -1)]
+            if ids:
+                folder = f"{self.root}/{src}/_deltas"
+                fresh.append(
+                    self.spark.read.option("basePath", folder)
+                    .parquet(*[f"{folder}/delta_batch={i}" for i in ids])
+                    .drop("delta_batch")
+                    .select(*keys, measure)
+                )
+                upto[src] = ids[-1]
+        if not fresh:
+            if latest is None:
+                raise FileNotFoundError(f"no deltas for {name}")
+            return latest
+        parts = ([self.read(name).select(*keys, measure)] if latest is not None else []) + fresh
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        totals = stacked.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure)).where(F.col(measure) != 0)
+        return self.publish(name, totals, markers=[f"_through_{src}_{b}" for src, b in upto.items()], **layout)
 
 
 def sort_columns(order: list[str]) -> list[Column]:
