@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from savant.session import checkpoint_root
+
 
 
 def percent(part, whole) -> F.Column:
@@ -116,15 +118,49 @@ def blended_share(summary: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def ordered_positions(df: DataFrame, group: list[str], order: list[F.Column], name: str = "pos") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group, by ``order``.
+
+    Unlike a window partitioned by the group, a large group never lands in one task: rows
+    are range-partitioned and sorted on (group, order), a range may split a group across
+    tasks, and each row's position is its place in its task plus the rows of the same
+    group in earlier tasks.  The sorted, numbered rows are checkpointed so that the ids
+    stay fixed while the per-task counts are joined back.  ``order`` must be total.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(c) for c in group] + order
+    numbered = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    runs = numbered.groupBy("_task", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1) if group else (
+        Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        numbered.join(runs, ["_task", *group], "inner")
+        .withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("int"))
+        .drop("_task", "_rid", "_n", "_first", "_offset")
+    )
+
+
 def topic_leaderboard(tag_counts: DataFrame, k: int | None = 10) -> DataFrame:
     """Users of each tag by cnt descending, then user_id; rank from 1, rows with rank ≤ k.
 
     With ``k`` set the window plans as a group limit that trims each task's rows to k per
-    tag before the shuffle.  ``k=None`` ranks every row.
+    tag before the shuffle.  ``k=None`` ranks every row with :func:`ordered_positions`,
+    so the most popular tag is numbered by many tasks.
     """
+    if k is None:
+        ranked = ordered_positions(tag_counts, ["tag"], [F.desc("cnt"), F.asc("user_id")], "rank")
+        return ranked.select("tag", "rank", "user_id", "cnt")
     order = Window.partitionBy("tag").orderBy(F.desc("cnt"), F.asc("user_id"))
     ranked = tag_counts.select("tag", F.row_number().over(order).alias("rank"), "user_id", "cnt")
-    return ranked if k is None else ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k)
 
 
 def vote_leaderboards(boards: dict[str, DataFrame], k: int | None = 10) -> DataFrame:
@@ -159,10 +195,9 @@ def activity_timeline(daily: DataFrame, keys: list[str], order_col: str = "day")
 def rank_by_score(scores: DataFrame, key: str = "account_id") -> DataFrame:
     """rank = 1 + number of rows with a strictly higher score; equal scores share a rank.
 
-    Scores are first reduced to distinct values, and only that histogram is ordered, so
-    the single ordered window holds one row per distinct score, not per account.
+    Rows are numbered in (score descending, key) order with :func:`ordered_positions`;
+    a score's rank is the first position it holds.
     """
-    hist = scores.groupBy("score").agg(F.count(F.lit(1)).alias("n"))
-    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select("score", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
-    return scores.join(ranks, "score", "inner").select(key, "score", "rank")
+    numbered = ordered_positions(scores.select(key, "score"), [], [F.desc("score"), F.asc(key)])
+    ranks = numbered.groupBy("score").agg(F.min("pos").alias("rank"))
+    return scores.join(ranks, "score", "inner").select(key, "score", F.col("rank").cast("int").alias("rank"))
