@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from savant.operators.joins import split_join
+
 OWNED_COLUMNS = ["file_name", "line_no", "post_id", "post_type", "user_id", "parent_id", "accepted_id", "day", "tags"]
 INHERITED_COLUMNS = OWNED_COLUMNS + ["inherited"]
 INDEX_COLUMNS = ["post_id", "post_type", "user_id", "tags"]
@@ -47,15 +49,15 @@ def inherit_tags(owned: DataFrame) -> DataFrame:
 
     Questions and tagged answers pass unchanged with inherited false.  An untagged answer
     whose parent is not an owned question is dropped; :func:`unresolved_references` lists
-    it.  The parent's owner may be -1.
+    it.  The parent's owner may be -1.  A question with very many answers is joined on a
+    broadcast path of its own (:func:`~savant.operators.joins.split_join`).
     """
     questions = distinct_questions(owned).select(F.col("post_id").alias("_parent"), F.col("tags").alias("_ptags"))
     passed = owned.where((F.col("post_type") == 1) | (F.size("tags") > 0)).select(
         *OWNED_COLUMNS, F.lit(False).alias("inherited")
     )
     inherited = (
-        _untagged_answers(owned)
-        .join(questions, F.col("parent_id") == F.col("_parent"), "inner")
+        split_join(_untagged_answers(owned), questions, "parent_id", "_parent", "inner")
         .withColumn("tags", F.col("_ptags"))
         .select(*OWNED_COLUMNS, F.lit(True).alias("inherited"))
     )
@@ -147,36 +149,36 @@ def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def _missing_targets(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is not in ``known`` (one column ``_known``).
+
+    The anti-join runs on the distinct keys only, and the rows are then matched to the
+    (usually small) set of missing keys, so a hot key is never shuffled with its rows.
+    """
+    keys = rows.select(F.col(key).alias("_key")).distinct()
+    missing = keys.join(known, F.col("_key") == F.col("_known"), "left_anti")
+    return rows.join(missing, F.col(key) == F.col("_key"), "left_semi")
+
+
 def unresolved_answers(owned: DataFrame) -> DataFrame:
     """Untagged answers without an owned parent question: (kind 'answer', id, target)."""
-    questions = distinct_questions(owned).select(F.col("post_id").alias("_qid"))
-    return (
-        _untagged_answers(owned)
-        .join(questions, F.col("parent_id") == F.col("_qid"), "left_anti")
-        .select(F.lit("answer").alias("kind"), F.col("post_id").alias("id"), F.col("parent_id").alias("target"))
+    questions = distinct_questions(owned).select(F.col("post_id").alias("_known"))
+    return _missing_targets(_untagged_answers(owned), "parent_id", questions).select(
+        F.lit("answer").alias("kind"), F.col("post_id").alias("id"), F.col("parent_id").alias("target")
     )
 
 
 def unresolved_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     """Questions whose accepted_id (not -1) is not indexed: (kind 'accepted', id, target)."""
-    ids = index.select(F.col("post_id").alias("_pid"))
-    return (
-        owned.where((F.col("post_type") == 1) & (F.col("accepted_id") != -1))
-        .join(ids, F.col("accepted_id") == F.col("_pid"), "left_anti")
-        .select(F.lit("accepted").alias("kind"), F.col("post_id").alias("id"), F.col("accepted_id").alias("target"))
+    asked = owned.where((F.col("post_type") == 1) & (F.col("accepted_id") != -1))
+    return _missing_targets(asked, "accepted_id", index.select(F.col("post_id").alias("_known"))).select(
+        F.lit("accepted").alias("kind"), F.col("post_id").alias("id"), F.col("accepted_id").alias("target")
     )
 
 
 def unresolved_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Votes on unindexed posts: (kind 'vote', id = vote_id, target = post_id).
-
-    Only the distinct post ids of the votes go through the anti-join; the votes are then
-    matched to the (much smaller) set of missing ids, so a hot post is never shuffled
-    with all of its votes.
-    """
-    ids = index.select(F.col("post_id").alias("_pid"))
-    missing = votes.select(F.col("post_id").alias("_mid")).distinct().join(ids, F.col("_mid") == F.col("_pid"), "left_anti")
-    return votes.join(missing, F.col("post_id") == F.col("_mid"), "left_semi").select(
+    """Votes on unindexed posts: (kind 'vote', id = vote_id, target = post_id)."""
+    return _missing_targets(votes, "post_id", index.select(F.col("post_id").alias("_known"))).select(
         F.lit("vote").alias("kind"), F.col("vote_id").alias("id"), F.col("post_id").alias("target")
     )
 
@@ -246,9 +248,9 @@ def retry_backlog(owned: DataFrame, post_lines: DataFrame) -> DataFrame:
         .agg(F.min_by("file_name", "_seq").alias("resolved_in"), F.min("_seq").alias("_qseq"))
         .withColumnRenamed("post_id", "_qid")
     )
+    answers = ranked.where((F.col("post_type") == 2) & (F.size("tags") == 0))
     return (
-        ranked.where((F.col("post_type") == 2) & (F.size("tags") == 0))
-        .join(first_question, F.col("parent_id") == F.col("_qid"), "inner")
+        split_join(answers, first_question, "parent_id", "_qid", "inner")
         .where(F.col("_qseq") > F.col("_seq"))
         .select("post_id", "file_name", "line_no", "resolved_in")
     )
