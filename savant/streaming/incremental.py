@@ -203,23 +203,33 @@ class IncrementalCredits:
         return A.unresolved_votes(votes, self.store.read("post_index"))
 
     def _publish_counts(self) -> None:
+        """Publish the summed counts, and their per-tag totals only where the sums changed."""
         st = self.store
+
+        def latest(name: str) -> int | None:
+            versions = st.versions(name)
+            return versions[-1] if versions else None
+
         if st.deltas("daily_post_counts") is not None:
+            before = latest("daily_post_counts")
             st.publish_sum("daily_post_counts", C.DAILY_POST_KEYS, cluster_by=["user_id"])
             st.publish_sum("daily_accepted_counts", C.DAILY_ACCEPTED_KEYS, cluster_by=["user_id"])
             st.publish_sum("daily_question_views", ["day", "user_id"], measure="views")
-            daily = st.read("daily_post_counts")
-            st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"])
-            st.publish("tag_user_answers", C.tag_user_answers(daily), cluster_by=["tag"])
+            if latest("daily_post_counts") != before or not st.exists("tag_user_answers"):
+                daily = st.read("daily_post_counts")
+                st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"])
+                st.publish("tag_user_answers", C.tag_user_answers(daily), cluster_by=["tag"])
         sources = [s for s in ("vote_credits", "vote_recredits") if st.deltas(s) is not None]
         if sources:
+            before = latest("daily_vote_counts_by_user")
             for name, (cluster, order) in VOTE_LAYOUTS.items():
                 st.publish_sum(name, C.DAILY_VOTE_KEYS, sources=sources, cluster_by=cluster, order=order)
-            daily = st.read("daily_vote_counts_by_user")
-            for name, make in [
-                ("tag_question_upvotes", C.tag_question_upvotes),
-                ("tag_question_downvotes", C.tag_question_downvotes),
-                ("tag_answer_upvotes", C.tag_answer_upvotes),
-                ("tag_answer_downvotes", C.tag_answer_downvotes),
-            ]:
-                st.publish(name, make(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
+            if latest("daily_vote_counts_by_user") != before or not st.exists("tag_answer_upvotes"):
+                daily = st.read("daily_vote_counts_by_user")
+                for name, make in [
+                    ("tag_question_upvotes", C.tag_question_upvotes),
+                    ("tag_question_downvotes", C.tag_question_downvotes),
+                    ("tag_answer_upvotes", C.tag_answer_upvotes),
+                    ("tag_answer_downvotes", C.tag_answer_downvotes),
+                ]:
+                    st.publish(name, make(daily), cluster_by=["tag"], order=LEADERBOARD_ORDER)
