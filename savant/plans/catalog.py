@@ -134,6 +134,21 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's daily votes per post type and vote type over all users, newest first."""
+    daily = Dump(spark, data_dir).daily_votes
+    per_tag = daily.groupBy("tag", "post_type", "vote_type", "day").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return R.activity_timeline(per_tag, ["tag", "post_type", "vote_type"]).select(
+        "tag", "post_type", "vote_type", "day", "cnt", "pos"
+    )
+
+
+def question_view_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's daily question views by asking day, newest first."""
+    views = C.daily_question_views(Dump(spark, data_dir).owned)
+    return R.activity_timeline(views, ["user_id"]).select("user_id", "day", "views", "pos")
+
+
 def tag_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Dump(spark, data_dir)
     return C.tag_daily_activity(d.daily_posts, d.daily_votes, d.daily_accepted)

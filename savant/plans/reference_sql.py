@@ -261,6 +261,15 @@ ACTIVITY_TIMELINE_SQL = _with(
               CAST(row_number() OVER (PARTITION BY user_id, tag, post_type ORDER BY day DESC) AS INTEGER) AS pos
        FROM daily_post_counts"""
 )
+TAG_VOTE_TIMELINE_SQL = _with(
+    """SELECT tag, post_type, vote_type, day, cnt,
+              CAST(row_number() OVER (PARTITION BY tag, post_type, vote_type ORDER BY day DESC) AS INTEGER) AS pos
+       FROM (SELECT tag, post_type, vote_type, day, CAST(sum(cnt) AS BIGINT) AS cnt FROM daily_vote_counts GROUP BY ALL)"""
+)
+QUESTION_VIEW_TIMELINE_SQL = _with(
+    """SELECT user_id, day, views, CAST(row_number() OVER (PARTITION BY user_id ORDER BY day DESC) AS INTEGER) AS pos
+       FROM (SELECT day, user_id, CAST(sum(view_count) AS BIGINT) AS views FROM owned WHERE post_type = 1 GROUP BY ALL)"""
+)
 TAG_DAILY_ACTIVITY_SQL = _with(
     """SELECT tag, day, CAST(sum(q) AS BIGINT) AS questions, CAST(sum(a) AS BIGINT) AS answers,
               CAST(sum(v) AS BIGINT) AS votes, CAST(sum(acc) AS BIGINT) AS accepted FROM (
