@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from savant.operators import attribution as A
 from savant.operators import counts as C
 from savant.plans.jobs import LEADERBOARD_ORDER, VOTE_LAYOUTS
+from savant.sources import parse as S
 from savant.sources.store import TableStore
 
 QUESTION_BEST = ["post_id", "day", "user_id", "tags"]
@@ -84,17 +85,37 @@ def _net(df: DataFrame | None, keys: list[str]) -> DataFrame | None:
     return df.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")).where(F.col("cnt") != 0)
 
 
+def _rows(classified: DataFrame | None, columns: list[str]) -> DataFrame | None:
+    """The parsed rows of stored classified lines (a filter pushed into the scan)."""
+    return None if classified is None else classified.where(F.col("outcome") == "row").select(*columns)
+
+
 class IncrementalCredits:
-    """Applies one post or vote batch to the stored counts and state."""
+    """Applies one post or vote batch to the stored counts and state.
+
+    Each batch's lines are stored once, classified, as the deltas ``classified_posts``
+    and ``classified_votes``; rows are read from them by filter.
+    """
 
     def __init__(self, store: TableStore):
         self.store = store
 
+    def _posts(self, b: int) -> DataFrame:
+        return _rows(self.store.delta("classified_posts", b), S.POST_COLUMNS)
+
+    def _posts_before(self, b: int) -> DataFrame | None:
+        return _rows(self.store.deltas_before("classified_posts", b), S.POST_COLUMNS)
+
+    def _votes(self, v: int | None = None) -> DataFrame | None:
+        if v is None:
+            return _rows(self.store.deltas("classified_votes"), S.VOTE_COLUMNS)
+        return _rows(self.store.delta("classified_votes", v), S.VOTE_COLUMNS)
+
     def apply_posts(self, b: int) -> None:
-        """Credit the stored rows of post batch ``b`` (``posts`` delta) and re-credit."""
+        """Credit the stored rows of post batch ``b`` and re-credit earlier rows."""
         st = self.store
-        rows = A.owned_posts(st.delta("posts", b))
-        earlier_all = st.deltas_before("posts", b)
+        rows = A.owned_posts(self._posts(b))
+        earlier_all = self._posts_before(b)
         earlier = A.owned_posts(earlier_all) if earlier_all is not None else None
         old_best = st.read_before("questions_best", b)
         old_index = st.read_before("post_index", b)
@@ -166,7 +187,7 @@ class IncrementalCredits:
         st.write_delta("daily_accepted_counts", b, _net(_union(acc_parts), C.DAILY_ACCEPTED_KEYS))
 
         # votes already stored on posts whose entry moved
-        votes = st.deltas("votes")
+        votes = self._votes()
         if votes is not None:
             on_moved = votes.join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi")
             parts = [_vote_contributions(on_moved, new_entries, 1)]
@@ -189,7 +210,7 @@ class IncrementalCredits:
     def apply_votes(self, v: int) -> None:
         """Credit the stored votes of vote batch ``v`` against the current index."""
         st = self.store
-        votes = st.delta("votes", v)
+        votes = self._votes(v)
         index = st.read("post_index") if st.exists("post_index") else None
         if index is not None:
             st.write_delta("vote_credits", v, _net(_vote_contributions(votes, index, 1), C.DAILY_VOTE_KEYS))
@@ -197,7 +218,7 @@ class IncrementalCredits:
 
     def vote_backlog(self) -> DataFrame | None:
         """Votes whose post is not indexed yet; they are credited when it arrives."""
-        votes = self.store.deltas("votes")
+        votes = self._votes()
         if votes is None or not self.store.exists("post_index"):
             return votes
         return A.unresolved_votes(votes, self.store.read("post_index"))
