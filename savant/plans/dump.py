@@ -85,8 +85,19 @@ class Dump:
 
     # parsing: each line table is classified once and stored; rows and rejections are
     # then plain filters on the stored table, pushed down into the Parquet scan.
+    def _spread(self, lines: DataFrame) -> DataFrame:
+        """Spread an input that arrives in fewer splits than there are cores.
+
+        Parsing is CPU-bound and narrow, so a small input stored as a few large row groups
+        would leave most cores idle.  A large input has many splits and is never shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            return lines.repartition(cores)
+        return lines
+
     def _classified(self, name: str, classify) -> DataFrame:
-        lines = self.table(f"{name}_lines")
+        lines = self._spread(self.table(f"{name}_lines"))
         classified = classify(lines).withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
         return self._stored(f"classified_{name}", classified)
 
