@@ -1,7 +1,9 @@
 """Every query of the library as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the input tables as Parquet (see :mod:`savant.plans.dump`).
-Each function returns a lazy DataFrame with exactly the documented columns.
+Each function returns a lazy DataFrame with exactly the documented columns.  Queries that
+read each parsed line once (parsing and line reports) do not store intermediate tables;
+the others store the parsed rows and daily counts once and read them several times.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ from savant.sources import reports
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).posts.select(*S.POST_COLUMNS)
+    return Dump(spark, data_dir, materialize=False).posts.select(*S.POST_COLUMNS)
 
 
 def parse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).votes.select(*S.VOTE_COLUMNS)
+    return Dump(spark, data_dir, materialize=False).votes.select(*S.VOTE_COLUMNS)
 
 
 def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).users.select(*S.USER_COLUMNS)
+    return Dump(spark, data_dir, materialize=False).users.select(*S.USER_COLUMNS)
 
 
 def parse_committers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +40,15 @@ def parse_committers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).rejected
+    return Dump(spark, data_dir, materialize=False).rejected
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rejection_summary(Dump(spark, data_dir).rejected)
+    return S.rejection_summary(Dump(spark, data_dir, materialize=False).rejected)
 
 
 def dump_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = Dump(spark, data_dir)
+    d = Dump(spark, data_dir, materialize=False)
     return reports.manifest_from(
         {"post": d.classified_posts, "vote": d.classified_votes, "user": d.classified_users, "committer": d.classified_committers}
     )

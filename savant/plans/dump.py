@@ -98,6 +98,8 @@ class Dump:
 
     def _classified(self, name: str, classify) -> DataFrame:
         lines = self._spread(self.table(f"{name}_lines"))
+        if not self.materialize:
+            return classify(lines)
         classified = classify(lines).withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
         return self._stored(f"classified_{name}", classified)
 
@@ -126,7 +128,7 @@ class Dump:
         if "posts" in self.tables:
             return self.tables["posts"]
         if not self.materialize:
-            return S.keep_rows(S.classify_posts(self.post_lines), S.POST_COLUMNS + ["file_time"])
+            return S.keep_rows(self.classified_posts, S.POST_COLUMNS + ["file_time"])
         return self._rows(self.classified_posts, S.POST_COLUMNS + ["file_time"])
 
     @cached_property
@@ -134,13 +136,13 @@ class Dump:
         if "votes" in self.tables:
             return self.tables["votes"]
         if not self.materialize:
-            return S.keep_rows(S.classify_votes(self.vote_lines), S.VOTE_COLUMNS + ["file_time"])
+            return S.keep_rows(self.classified_votes, S.VOTE_COLUMNS + ["file_time"])
         return self._rows(self.classified_votes, S.VOTE_COLUMNS + ["file_time"])
 
     @cached_property
     def users(self) -> DataFrame:
         if not self.materialize:
-            return S.keep_rows(S.classify_users(self.user_lines), S.USER_COLUMNS + ["file_time"])
+            return S.keep_rows(self.classified_users, S.USER_COLUMNS + ["file_time"])
         return self._rows(self.classified_users, S.USER_COLUMNS + ["file_time"])
 
     @cached_property
@@ -150,7 +152,8 @@ class Dump:
     @cached_property
     def rejected(self) -> DataFrame:
         if not self.materialize:
-            return S.rejected_lines(self.post_lines, self.vote_lines, self.user_lines, self.committer_lines)
+            kinds = [self.classified_posts, self.classified_votes, self.classified_users, self.classified_committers]
+            return reduce(DataFrame.unionByName, [S.rejected_from(c) for c in kinds])
         parts = [
             self.classified_posts.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS),
             self.classified_votes.where(F.col("outcome") == "rejected").select(*S.REJECTED_COLUMNS),
