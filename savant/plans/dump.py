@@ -11,6 +11,7 @@ same way, since nearly every roll-up, percentile and profile reads them more tha
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,16 @@ class Dump:
     def work_dir(self) -> str:
         return self._work_dir or new_work_dir(self.spark, "dump")
 
+    @cached_property
+    def _run_dir(self) -> str:
+        """A folder of this instance's own, so nothing written earlier is ever replaced."""
+        return f"{self.work_dir}/{uuid.uuid4().hex[:12]}"
+
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        path = f"{self.work_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # inputs

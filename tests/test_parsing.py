@@ -41,3 +41,25 @@ def test_committers(spark):
     assert got == [("dev1", "p1"), ("dev1", "p1"), ("dev1", "p2"), ("dev3", ""), ("dev3", "x")]
     rejected = [(r.line_no, r.reason) for r in S.rejected_from(S.classify_committers(line_table(spark, "c.tsv", lines))).collect()]
     assert rejected == [(2, "too_few_fields")]
+
+
+ODD_ROWS = [
+    # Made-up lines for the test: single quotes, references in tags, spacing around '='.
+    "  <row Id='21' PostTypeId=\"1\" OwnerUserId=\"3\" CreationDate=\"2014-04-17T00:10:00.000\" Tags='&lt;caf&#xE9;&gt;&lt;c&amp;d&gt;' />",
+    '  <row Id = "22" PostTypeId="1" OwnerUserId="3" CreationDate="2014-04-17T00:10:00.000" Tags="&lt;a&gt;&lt;a&gt;&lt;A&gt;" />',
+    '  <row Id="23" PostTypeId="1" OwnerUserId="3" CreationDate="2014-04-17T00:10:00.000" ViewCount="" />',
+    '  <row Id="24" PostTypeId="1" OwnerUserId="3" CreationDate="2014-04-17T00:10:00.000" Tags="&lt;a&gt;" Body="x < y" />',
+    '  <row Id="25" PostTypeId="1" OwnerUserId="99999999999999999999" CreationDate="2014-04-17T00:10:00.000" />',
+    "<other Id=\"26\" />",
+]
+
+
+def test_odd_rows(spark):
+    c = S.classify_posts(line_table(spark, "posts-2.xml", ODD_ROWS))
+    got = {r.line_no: (r.outcome, r.reason, r.post_id, r.tags) for r in c.collect()}
+    assert got[1] == ("row", None, 21, ["café", "c&d"])
+    assert got[2] == ("row", None, 22, ["a", "a", "A"])
+    assert got[3][:2] == ("rejected", "bad_number")
+    assert got[4][:2] == ("rejected", "malformed")
+    assert got[5][:2] == ("rejected", "bad_number")
+    assert got[6][:2] == ("rejected", "malformed")
