@@ -53,15 +53,22 @@ class ExpertiseJobs:
         self.inputs = inputs
         self.store = TableStore(spark, store_root)
         self._generation: str | None = None
+        self._listing: list[tuple[str, str, str]] | None = None
 
     # bookkeeping
     def file_list(self, kinds=LINE_TABLES) -> list[tuple[str, str, str]]:
-        """(kind, file_name, file_time) of every input file: one row per file, not per line."""
-        frames = [_files(self.inputs[LINE_TABLES[k]], k) for k in kinds]
-        df = frames[0]
-        for f in frames[1:]:
-            df = df.unionByName(f)
-        return sorted((r.kind, r.file_name, str(r.file_time)) for r in df.collect())
+        """(kind, file_name, file_time) of every input file: one row per file, not per line.
+
+        Listed once per job instance; a file listing is metadata, bounded by the number of
+        input files.
+        """
+        if self._listing is None:
+            frames = [_files(self.inputs[table], kind) for kind, table in LINE_TABLES.items()]
+            df = frames[0]
+            for f in frames[1:]:
+                df = df.unionByName(f)
+            self._listing = sorted((r.kind, r.file_name, str(r.file_time)) for r in df.collect())
+        return [f for f in self._listing if f[0] in kinds]
 
     @property
     def generation(self) -> str:
