@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,31 +23,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def checkpoint_root(spark: SparkSession, folder: str | None = None) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this must be set to a folder every executor can reach.  Only a local
-    session without it gets a fresh folder of its own, which is then registered as the
-    session's checkpoint folder.
+    ``folder`` if given, else the one named by ``spark.checkpoint.dir`` or by an earlier
+    ``setCheckpointDir``.  On a cluster it must be a folder every executor can reach.
+    Only a local session that names none gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="savant-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = folder or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="savant-")
+    if folder or not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A folder name under the checkpoint root that no other run uses; writing makes it."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
