@@ -47,7 +47,7 @@ def labelled_sample(
     return sample.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-2, steps: int = 30) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-2, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression, intercept last, by Newton's method."""
     x = np.column_stack([x, np.ones(len(y))])
     w = np.zeros(x.shape[1])
@@ -56,6 +56,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-2, steps: int = 30
         p = sigmoid(x @ w)
         hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(hessian, x.T @ (p - y) + penalty * w)
+        step *= min(1.0, 5 / max(np.abs(step).max(), 1e-12))  # separable classes would overshoot
         w -= step
         if np.abs(step).max() < 1e-6:
             break

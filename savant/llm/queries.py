@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from savant.llm import decontamination, mixing, secrets, simhash, toxicity
+from savant.llm import decontamination, licenses, mixing, neighbours, page_text, personal_data, quality, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +26,14 @@ def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses each document states or contains, with spans and the share of the text that matched."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    told = F.transform("licenses", lambda x: F.concat_ws(":", x["name"], x["start"].cast("string"), x["end"].cast("string"), F.round(x["coverage"], 3).cast("string")))
+    names = F.array_sort(F.array_distinct(F.col("licenses.name")))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_spans"), F.concat_ws(",", names).alias("licenses"), F.concat_ws(",", told).alias("spans"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document repeats, and whether that spoils it for training."""
     found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -64,3 +72,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mixture that keeps every source at its target share."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "source", "mix_slot", "mix_place")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, by what it compresses like."""
+    return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of the pattern matches."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    kinds = ["email", "ip", "card", "phone"]
+    base = F.filter("findings", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *(_count(F.col("findings"), kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
+    )
