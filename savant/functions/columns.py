@@ -17,23 +17,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_xml_character(code: Column) -> Column:
+    """Whether XML text may hold the character with this code point."""
+    return code.isin(9, 10, 13) | code.between(0x20, 0xD7FF) | code.between(0xE000, 0xFFFD) | code.between(0x10000, 0x10FFFF)
+
+
 def _code_point_to_char(hex_digits: Column) -> Column:
     """One Unicode scalar value, given in hex, as a one-character string."""
     return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
 
 
 def _decode_references(v: Column) -> Column:
-    """Decode every reference, splitting on ``&`` so the text is read in one pass."""
+    """Decode every reference, splitting on ``&`` so the text is read in one pass.
+
+    A reference to a character that XML does not allow stays as it is written.
+    """
 
     def piece(p: Column, i: Column) -> Column:
         expr = F.when(i == 0, p)
         for name, char in NAMED_ENTITIES.items():
             expr = expr.when(p.startswith(name + ";"), F.concat(F.lit(char), F.substring(p, len(name) + 2, 1 << 30)))
-        hex_ref = F.regexp_extract(p, r"^#x([0-9A-Fa-f]{1,6});", 1)
-        dec_ref = F.regexp_extract(p, r"^#([0-9]{1,7});", 1)
+        hex_ref = F.regexp_extract(p, r"^#x0*([0-9A-Fa-f]{1,6});", 1)
+        dec_ref = F.regexp_extract(p, r"^#0*([0-9]{1,7});", 1)
         rest = F.substring(p, F.instr(p, ";") + 1, 1 << 30)
-        expr = expr.when(hex_ref != "", F.concat(_code_point_to_char(hex_ref), rest))
-        expr = expr.when(dec_ref != "", F.concat(_code_point_to_char(F.conv(dec_ref, 10, 16)), rest))
+        code = F.when(hex_ref != "", F.conv(hex_ref, 16, 10)).when(dec_ref != "", dec_ref).cast("bigint")
+        expr = expr.when(is_xml_character(code), F.concat(_code_point_to_char(F.hex(code)), rest))
         return expr.otherwise(F.concat(F.lit("&"), p))
 
     return F.array_join(F.transform(F.split(v, "&"), piece), "")

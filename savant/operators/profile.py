@@ -154,26 +154,38 @@ def user_profiles(headline: DataFrame, lists: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+#: Each chart series, with the profile list and the field it comes from.
+SERIES = {
+    "questions": ("topic_posts", "questions"), "answers": ("topic_posts", "answers"), "accepted": ("topic_accepted", "accepted"),
+    "q_up": ("topic_votes", "q_up"), "q_non_up": ("topic_votes", "q_non_up"), "a_up": ("topic_votes", "a_up"), "a_non_up": ("topic_votes", "a_non_up"),
+    "share": ("share", "share"), "percentile": ("percentile", "percentile"),
+}
+
+
 def profile_series(profiles: DataFrame) -> DataFrame:
-    """Chart-ready exports of each profile.
+    """Chart-ready exports of each profile: nine series of ``(label, value)`` and four aligned arrays.
 
-    ``answer_series``, ``share_series`` and ``percentile_series`` are JSON lists of
-    ``[tag, value]`` pairs; ``topics`` with ``question_votes``, ``answer_votes`` and
-    ``accepted`` are four aligned arrays taken from the summary list.
+    Counts appear only where they are above zero; ``share`` and ``percentile`` are whole.
+    ``topics`` and the ``topic_`` arrays have one position per element of the summary.  A
+    label is the tag without its non-ASCII characters, so two tags may share a label.
     """
 
-    def pairs(list_col: str, field: str) -> F.Column:
-        return F.to_json(F.transform(F.col(list_col), lambda e: F.array(e["tag"], e[field].cast("string"))))
+    def label(tag: F.Column) -> F.Column:
+        return F.regexp_replace(tag, r"[^\x00-\x7F]", "")
+
+    def series(list_col: str, field: str) -> F.Column:
+        kind = "double" if list_col in ("share", "percentile") else "bigint"
+        elements = F.col(list_col) if kind == "double" else F.filter(list_col, lambda e: e[field] > 0)
+        return F.transform(elements, lambda e: F.struct(label(e["tag"]).alias("label"), e[field].cast(kind).alias("value")))
 
     return profiles.select(
         "account_id",
-        pairs("topic_posts", "answers").alias("answer_series"),
-        pairs("share", "share").alias("share_series"),
-        pairs("percentile", "percentile").alias("percentile_series"),
-        F.transform("summary", lambda e: e["tag"]).alias("topics"),
-        F.transform("summary", lambda e: e["question_votes"]).alias("question_votes"),
-        F.transform("summary", lambda e: e["answer_votes"]).alias("answer_votes"),
-        F.transform("summary", lambda e: e["accepted"]).alias("accepted"),
+        *(series(*source).alias(name) for name, source in SERIES.items()),
+        F.transform("summary", lambda e: label(e["tag"])).alias("topics"),
+        *(
+            F.transform("summary", lambda e: e[field].cast("bigint")).alias(f"topic_{field}")
+            for field in ("question_votes", "answer_votes", "accepted")
+        ),
     )
 
 

@@ -163,6 +163,18 @@ def topic_leaderboard(tag_counts: DataFrame, k: int | None = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def question_view_leaderboard(daily_views: DataFrame, k: int | None = 10) -> DataFrame:
+    """Askers of each month by the summed views of the questions they asked in it, rank ≤ k."""
+    month = F.trunc("day", "month").alias("month")
+    totals = daily_views.groupBy(month, "user_id").agg(F.sum("views").cast("bigint").alias("views"))
+    order = [F.desc("views"), F.asc("user_id")]
+    if k is None:
+        ranked = ordered_positions(totals, ["month"], order, "rank")
+    else:
+        ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order))).where(F.col("rank") <= k)
+    return ranked.select("month", "rank", "user_id", "views")
+
+
 def vote_leaderboards(boards: dict[str, DataFrame], k: int | None = 10) -> DataFrame:
     """Top users per tag on each named board, ranked as in :func:`topic_leaderboard`."""
     stacked = reduce(

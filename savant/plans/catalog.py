@@ -236,6 +236,16 @@ def topic_leaderboard(spark: SparkSession, data_dir: str, k: int | None = 10) ->
     return R.topic_leaderboard(Dump(spark, data_dir).tag_user_answers, k)
 
 
+def topic_leaderboard_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answerer of every tag, ranked."""
+    return topic_leaderboard(spark, data_dir, None)
+
+
+def question_view_leaderboard(spark: SparkSession, data_dir: str, k: int | None = 10) -> DataFrame:
+    """The askers whose questions of a month drew the most views."""
+    return R.question_view_leaderboard(daily_question_views(spark, data_dir), k)
+
+
 def vote_leaderboards(spark: SparkSession, data_dir: str, k: int | None = 10) -> DataFrame:
     return R.vote_leaderboards(Dump(spark, data_dir).vote_boards(), k)
 

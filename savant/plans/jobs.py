@@ -77,9 +77,19 @@ class ExpertiseJobs:
             self._generation = hashlib.sha256(listing.encode()).hexdigest()[:16]
         return self._generation
 
-    def _step(self, name: str, run) -> bool:
-        """Run a step unless this generation already finished it; True when it ran."""
-        marker = f"_steps/{self.generation}/{name}"
+    def _accounts_state(self) -> str:
+        """A fingerprint of the account rows, whatever their order."""
+        accounts = self.inputs["accounts"]
+        row = F.xxhash64(*accounts.columns)
+        state = accounts.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+        return hashlib.sha256(str(tuple(state)).encode()).hexdigest()[:16]
+
+    def _step(self, name: str, run, state: str = "") -> bool:
+        """Run a step unless this generation already finished it; True when it ran.
+
+        ``state`` tells apart inputs that the file list does not cover.
+        """
+        marker = f"_steps/{self.generation}/{name}{state and '-'}{state}"
         if self.store.marked(marker):
             return False
         run()
@@ -193,7 +203,7 @@ class ExpertiseJobs:
             st.publish("link_accounts", P.link_accounts(self.inputs["accounts"], reputations, projects), order=["account_id"])
             st.publish("expertise_score", P.expertise_score(st.read("link_accounts")), order=["account_id"])
 
-        return self._step("accounts", run)
+        return self._step("accounts", run, self._accounts_state())
 
     def profiles(self) -> bool:
         """Build every account's profile from the stored tables."""
@@ -222,7 +232,7 @@ class ExpertiseJobs:
             lists = P.profile_lists(tables, P.linked_users(linked))
             st.publish("user_profiles", P.user_profiles(headline, lists), order=["account_id"])
 
-        return self._step("profiles", run)
+        return self._step("profiles", run, self._accounts_state())
 
     def reports(self) -> bool:
         """The rejected-line and unresolved-reference reports over all inputs."""

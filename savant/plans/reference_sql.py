@@ -324,6 +324,17 @@ TOPIC_LEADERBOARD_SQL = _with(
          SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
          FROM tag_user_answers) WHERE rank <= 10"""
 )
+TOPIC_LEADERBOARD_ALL_SQL = _with(
+    """SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
+       FROM tag_user_answers"""
+)
+QUESTION_VIEW_LEADERBOARD_SQL = _with(
+    """SELECT month, rank, user_id, views FROM (
+         SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY views DESC, user_id) AS INTEGER) AS rank, user_id, views FROM (
+           SELECT CAST(date_trunc('month', day) AS DATE) AS month, user_id, CAST(sum(views) AS BIGINT) AS views
+           FROM daily_question_views GROUP BY ALL))
+       WHERE rank <= 10"""
+)
 VOTE_LEADERBOARDS_SQL = _with(
     """SELECT board, tag, rank, user_id, cnt FROM (
          SELECT board, tag, CAST(row_number() OVER (PARTITION BY board, tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank,

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 class TableStore:
@@ -179,7 +179,7 @@ class TableStore:
                 out[source] = int(batch)
         return out
 
-    def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", sources: list[str] | None = None, **layout) -> int:
+    def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", sources: list[str] | None = None, keep_zero: bool = False, **layout) -> int:
         """Publish the per-key sum of the deltas of ``sources`` (default: ``name`` itself).
 
         The newest version records, per source, the last batch it includes; the next
@@ -211,7 +211,9 @@ class TableStore:
         stacked = parts[0]
         for p in parts[1:]:
             stacked = stacked.unionByName(p)
-        totals = stacked.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure)).where(F.col(measure) != 0)
+        totals = stacked.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
+        if not keep_zero:
+            totals = totals.where(F.col(measure) != 0)
         return self.publish(name, totals, markers=[f"_through_{src}_{b}" for src, b in upto.items()], **layout)
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from savant.functions.columns import xml_unescape
+from savant.functions.columns import is_xml_character, xml_unescape
 
 _NAME = r"[A-Za-z_:][-A-Za-z0-9_:.]*+"
-_REF = r"&(?:lt|gt|amp|quot|apos|#[0-9]{1,7}|#x[0-9A-Fa-f]{1,6});"
+_REF = r"&(?:lt|gt|amp|quot|apos|#0*+[1-9][0-9]{0,6}|#x0*+[1-9A-Fa-f][0-9A-Fa-f]{0,5});"
 _DQ = r'"[^"<&]*+(?:' + _REF + r'[^"<&]*+)*+"'
 _SQ = r"'[^'<&]*+(?:" + _REF + r"[^'<&]*+)*+'"
 
@@ -29,11 +29,20 @@ WRAPPER_PATTERN = r"^\uFEFF?\s*</?(?!row\b)[A-Za-z][A-Za-z0-9_]*\s*>\s*$"
 BLANK_PATTERN = r"^\s*$"
 
 
+def _bad_reference(line: Column) -> Column:
+    """Whether a character reference names a character that XML does not allow."""
+    found = F.concat(
+        F.regexp_extract_all(line, F.lit("&#0*([0-9]{1,7});"), F.lit(1)),
+        F.transform(F.regexp_extract_all(line, F.lit("&#x0*([0-9A-Fa-f]{1,6});"), F.lit(1)), lambda x: F.conv(x, 16, 10)),
+    )
+    return line.contains("&#") & F.exists(found, lambda code: ~is_xml_character(code.cast("bigint")))
+
+
 def line_shape(line: Column) -> Column:
     """'row', 'blank', 'declaration', 'wrapper' or 'malformed'."""
     return (
         F.when(line.rlike(BLANK_PATTERN), "blank")
-        .when(line.rlike(ROW_PATTERN), "row")
+        .when(line.rlike(ROW_PATTERN) & ~_bad_reference(line), "row")
         .when(line.rlike(DECLARATION_PATTERN), "declaration")
         .when(line.rlike(WRAPPER_PATTERN), "wrapper")
         .otherwise("malformed")
@@ -57,6 +66,8 @@ def with_attributes(lines: DataFrame, names: list[str], line_col: str = "line")
             "_values": F.when(is_row, F.regexp_extract_all(line, F.lit(ATTRIBUTE_PATTERN), 2)).otherwise(empty),
         }
     )
+    repeated = F.size(F.array_distinct("_names")) < F.size("_names")
+    scanned = scanned.withColumn("_shape", F.when(repeated, "malformed").otherwise(F.col("_shape")))
     looked_up = scanned.withColumns(
         {f"_quoted_{n}": F.get(F.col("_values"), F.array_position(F.col("_names"), F.lit(n)) - 1) for n in names}
     )

@@ -235,7 +235,7 @@ class IncrementalCredits:
             before = latest("daily_post_counts")
             st.publish_sum("daily_post_counts", C.DAILY_POST_KEYS, cluster_by=["user_id"])
             st.publish_sum("daily_accepted_counts", C.DAILY_ACCEPTED_KEYS, cluster_by=["user_id"])
-            st.publish_sum("daily_question_views", ["day", "user_id"], measure="views")
+            st.publish_sum("daily_question_views", ["day", "user_id"], measure="views", keep_zero=True)
             if latest("daily_post_counts") != before or not st.exists("tag_user_answers"):
                 daily = st.read("daily_post_counts")
                 st.publish("tag_user_questions", C.tag_user_questions(daily), cluster_by=["tag"])

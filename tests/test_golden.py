@@ -96,13 +96,11 @@ def test_profiles_cover_inactive_accounts(dump):
 
 
 def test_profile_series(dump):
-    import json
-
     from savant.operators.profile import profile_series
 
     rows = {r.account_id: r for r in profile_series(dump.profiles).collect()}
     a9 = rows["a9"]
-    assert json.loads(a9.answer_series) == [["java", "2"], ["spark", "1"]]
-    assert json.loads(a9.percentile_series) == [["java", "100.0"], ["spark", "100.0"]]
-    assert a9.topics == ["java", "spark"] and a9.answer_votes == [4, 3] and a9.accepted == [1, 1]
-    assert json.loads(rows["a0"].share_series) == [] and rows["a0"].topics == []
+    assert [tuple(x) for x in a9.answers] == [("java", 2), ("spark", 1)]
+    assert [tuple(x) for x in a9.percentile] == [("java", 100.0), ("spark", 100.0)]
+    assert a9.topics == ["java", "spark"] and a9.topic_answer_votes == [4, 3] and a9.topic_accepted == [1, 1]
+    assert rows["a0"].share == [] and rows["a0"].topics == [] and rows["a0"].q_up == []

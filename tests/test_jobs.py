@@ -1,8 +1,12 @@
 """Batch jobs resume after a stop and a second run changes nothing."""
 
+import subprocess
+import sys
+
 from savant.plans.dump import INPUT_TABLES
 from savant.plans.jobs import ExpertiseJobs
 from savant.session import new_work_dir
+from savant.sources.store import TableStore
 
 
 def test_resume_and_rerun(spark, sf0001):
@@ -28,3 +32,24 @@ def test_resume_and_rerun(spark, sf0001):
     again = ExpertiseJobs(spark, inputs, root)
     assert again.full_refresh() == []
     assert versions == {t: again.store.versions(t) for t in versions}
+
+
+def test_zero_measures_and_high_versions_survive(spark):
+    store = TableStore(spark, new_work_dir(spark, "store-test"))
+    views = spark.createDataFrame([(1, 0), (2, 5)], "user_id long, views long")
+    store.write_delta("daily_views", 0, views)
+    store.publish_sum("daily_views", ["user_id"], measure="views", keep_zero=True)
+    assert store.read("daily_views").count() == 2
+    views.write.parquet(f"{store.root}/daily_views/v1000000")
+    assert store.versions("daily_views")[-1] == 1_000_000
+
+
+def test_session_without_checkpoint_setting():
+    """A plain local session works: it gets a folder of its own."""
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from savant.session import checkpoint_root\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert checkpoint_root(spark) and spark.range(3).checkpoint().count() == 3\n"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=120)

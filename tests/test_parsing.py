@@ -63,3 +63,14 @@ def test_odd_rows(spark):
     assert got[4][:2] == ("rejected", "malformed")
     assert got[5][:2] == ("rejected", "bad_number")
     assert got[6][:2] == ("rejected", "malformed")
+
+
+def test_character_references_and_repeated_attributes(spark):
+    """Made-up lines: only references to allowed characters and unique attributes make a row."""
+    row = '<row Id="{}" DisplayName="{}"{} />'
+    names = ["&#0000000233;", "&#x0000E9;", "&#0;", "&#xD800;", "&#x110000;", "&#9999999;", "&#x1F600;"]
+    lines = [row.format(i, name, "") for i, name in enumerate(names)] + [row.format(9, "x", ' Id="10"')]
+    classified = S.classify_users(line_table(spark, "users-1.xml", lines)).orderBy("line_no").collect()
+    assert [r.outcome for r in classified] == ["row", "row", "rejected", "rejected", "rejected", "rejected", "row", "rejected"]
+    assert {r.reason for r in classified if r.outcome == "rejected"} == {"malformed"}
+    assert [r.name for r in classified if r.outcome == "row"] == ["\u00e9", "\u00e9", "\U0001F600"]
