@@ -174,6 +174,7 @@ def near_duplicate_groups(documents: DataFrame, radius: int = 3, shingle: int =
     groups = members.groupBy("root").agg(F.min("least").alias("component"))
     grouped = members.join(groups, "root").select("fingerprint", "component")
     classes = classes.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("component", "least").alias("component_id"))
+    classes = checkpointed(classes)  # leaves a join of two tables, whose heavy fingerprints Spark can split
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
