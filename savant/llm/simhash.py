@@ -139,12 +139,15 @@ def near_links(distinct: DataFrame, radius: int = 3) -> DataFrame:
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
     )
+    spark = distinct.sparkSession
+    # a fixed number, as Spark would merge these small but costly partitions into one
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     pieces = (
         buckets.withColumn("last", F.floor((F.size("members") - 1) / PIECE).cast("int"))
         .select("members", "last", F.explode(F.sequence(F.lit(0), "last")).alias("i"))
         .select("members", "i", F.explode(F.sequence("i", "last")).alias("j"))
         .select(*(F.slice("members", F.col(at) * PIECE + 1, PIECE).alias(side) for at, side in (("i", "left"), ("j", "right"))))
-        .repartition(F.xxhash64("left", "right"))
+        .repartition(tasks, F.xxhash64("left", "right"))
     )
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
