@@ -332,7 +332,7 @@ QUESTION_VIEW_LEADERBOARD_SQL = _with(
     """SELECT month, rank, user_id, views FROM (
          SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY views DESC, user_id) AS INTEGER) AS rank, user_id, views FROM (
            SELECT CAST(date_trunc('month', day) AS DATE) AS month, user_id, CAST(sum(views) AS BIGINT) AS views
-           FROM daily_question_views GROUP BY ALL))
+           FROM (SELECT day, user_id, CAST(sum(view_count) AS BIGINT) AS views FROM owned WHERE post_type = 1 GROUP BY ALL) GROUP BY ALL))
        WHERE rank <= 10"""
 )
 VOTE_LEADERBOARDS_SQL = _with(
