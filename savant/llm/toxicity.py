@@ -2,9 +2,9 @@
 
 A text is folded first: case, accents, look-alike letters of other alphabets and digits
 that stand for letters all become plain letters, so ``1D1OT`` reads ``idiot``.  One
-Aho-Corasick pass then finds every lexicon term: a word of its own, or a stem with any
-ending, written ``stem*``.  Terms inside an exception phrase do not count.  The summed weights per word of text become a
-probability through a logistic curve.
+Aho-Corasick pass then finds every lexicon term: a word of its own, or a stem with an
+ending, written ``stem*``.  Terms inside an exception phrase do not count.  The summed
+weights per word of text become a probability through a logistic curve.
 """
 
 from __future__ import annotations
@@ -101,16 +101,16 @@ def hits(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[str, tup
         start, end = last + 1 - length, last + 1
         if start and text[start - 1].isalpha():
             continue
-        if term[-1] == "*" or end == len(text) or not text[end].isalpha():
+        if (term[-1] == "*") == (end < len(text) and text[end].isalpha()):
             yield term, _phrases(folded, start, end)
 
 
 def density(text: str, lexicon: Lexicon, automaton: ahocorasick.Automaton) -> float:
-    """Summed weights of the terms found, per word of text."""
+    """Summed weights of the terms found, per word of text; the first hits count in part, as one may be chance."""
     total = sum(
         lexicon.weights[term] for term, phrases in hits(text, automaton) if lexicon.exceptions.isdisjoint(phrases)
     )
-    return total / (text.count(" ") + text.count("\n") + 1)
+    return total * total / (total + 1) / (text.count(" ") + text.count("\n") + 1)
 
 
 def _evidence(value: float) -> float:
@@ -120,16 +120,18 @@ def _evidence(value: float) -> float:
 def _terms(text: str) -> set[str]:
     """The words of a text and their stems of 4 to 8 letters."""
     words = set(re.findall(r"[^\W\d_]{4,}", fold(text)))
-    return words | {f"{word[:n]}*" for word in words for n in range(4, min(9, len(word) + 1))}
+    return words | {f"{word[:n]}*" for word in words for n in range(4, min(9, len(word)))}
 
 
-def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, precision: float = 0.98) -> Lexicon:
+def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, lift: float = 5.0, surprise: float = 4.0) -> Lexicon:
     """Terms, weights, exception phrases and calibration from labelled texts (``text, y``).
 
-    The built-in insults come first.  A further word or stem joins when it marks toxic
-    texts with the given precision and at least ``min_documents`` of them hold no term
-    chosen so far; that keeps out ordinary words of a toxic text that was copied often.
-    Of terms that mark as many texts, the longest wins.
+    The built-in insults come first.  A further word or stem joins when, among the toxic
+    texts that hold no term chosen so far, at least ``min_documents`` have it, ``lift``
+    times its rate in clean texts, and ``surprise`` standard deviations more than that
+    rate explains.  Looking at texts without a term only keeps out ordinary words of toxic
+    texts.  The most surprising term wins, then the longest.  A stem may also start
+    harmless words: it then weighs less, and a single one in a text proves little.
     """
     lexicon = default_lexicon()
     if sample["y"].nunique() < 2:
@@ -139,12 +141,17 @@ def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, precision: float
     known = set(lexicon.weights)
     maybe = known | {term for term, n in seen.items() if n >= min_documents}
     clean = Counter(term for text in sample.loc[sample["y"] == 0, "text"] for term in _terms(text) & maybe)
-    precise = {term for term in maybe if seen[term] >= precision * (seen[term] + clean[term])}
-    left = [terms & precise for terms in toxic if known.isdisjoint(terms)]
+    rate = {term: (clean[term] + 0.5) / (len(sample) - len(toxic) + 1) for term in maybe}
+    left = [terms & maybe for terms in toxic if known.isdisjoint(terms)]
     while left:
-        gain = Counter(term for terms in left for term in terms)
-        term, covered = min(gain.items(), key=lambda x: (-x[1], -len(x[0]), x[0]), default=("", 0))
-        if covered < min_documents:
+        found = Counter(term for terms in left for term in terms)
+        excess = {
+            term: (n - rate[term] * len(left)) / math.sqrt(rate[term] * len(left) + 1)
+            for term, n in found.items()
+            if n >= max(min_documents, lift * rate[term] * len(left))
+        }
+        term, most = min(excess.items(), key=lambda x: (-x[1], -len(x[0]), x[0]), default=("", 0.0))
+        if most < surprise:
             break
         known.add(term)
         left = [terms for terms in left if term not in terms]
