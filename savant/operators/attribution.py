@@ -132,6 +132,19 @@ def attribute_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     return expand_counts(vote_credits(votes, index), "n", VOTE_CREDIT_KEYS)
 
 
+def join_accepted(questions: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """Questions with the row of ``targets`` (unique by ``key``) that their ``accepted_id`` names.
+
+    Questions without an accepted answer all carry -1, often most of them.  At most one
+    target has that id, so they meet it through a broadcast and never share a task.
+    """
+    none = F.col("accepted_id") == -1
+    same = F.col("accepted_id") == F.col(key)
+    return questions.where(~none).join(targets, same).unionByName(
+        questions.where(none).join(F.broadcast(targets.where(F.col(key) == -1)), same)
+    )
+
+
 def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     """One row per question row and non-empty question tag whose accepted post is indexed
     with an owner > 0: credited to that owner on the question's day.
@@ -140,10 +153,9 @@ def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     :func:`mismatched_accepted_answers`).  Repeated question rows count again.
     """
     targets = index.where(F.col("user_id") > 0).select(F.col("post_id").alias("_target"), F.col("user_id").alias("_owner"))
+    questions = owned.where(F.col("post_type") == 1).select("accepted_id", "day", "tags")
     return (
-        owned.where(F.col("post_type") == 1)
-        .select("accepted_id", "day", "tags")
-        .join(targets, F.col("accepted_id") == F.col("_target"), "inner")
+        join_accepted(questions, targets, "_target")
         .select(F.col("_owner").alias("user_id"), F.explode("tags").alias("tag"), "day")
         .where(F.col("tag") != "")
     )
@@ -152,12 +164,12 @@ def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
 def _missing_targets(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
     """Rows whose ``key`` is not in ``known`` (one column ``_known``).
 
-    The anti-join runs on the distinct keys only, and the rows are then matched to the
-    (usually small) set of missing keys, so a hot key is never shuffled with its rows.
+    The anti-join runs on the distinct keys only; the rows are then matched to the missing
+    keys by a join that keeps hot keys out of a single task.
     """
     keys = rows.select(F.col(key).alias("_key")).distinct()
     missing = keys.join(known, F.col("_key") == F.col("_known"), "left_anti")
-    return rows.join(missing, F.col(key) == F.col("_key"), "left_semi")
+    return split_join(rows, missing, key, "_key").drop("_key")
 
 
 def unresolved_answers(owned: DataFrame) -> DataFrame:
@@ -202,11 +214,8 @@ def mismatched_accepted_answers(owned: DataFrame, resolved: DataFrame, index: Da
         .select(F.col("post_id").alias("_aid"), F.col("parent_id").alias("_qid"))
         .distinct()
     )
-    candidates = (
-        owned.where(F.col("post_type") == 1)
-        .select(F.col("post_id").alias("question_id"), "accepted_id")
-        .join(targets, F.col("accepted_id") == F.col("_target"), "inner")
-    )
+    questions = owned.where(F.col("post_type") == 1).select(F.col("post_id").alias("question_id"), "accepted_id")
+    candidates = join_accepted(questions, targets, "_target")
     wrong_parent = candidates.where(F.col("_ttype") == 2).join(
         answered, (F.col("accepted_id") == F.col("_aid")) & (F.col("question_id") == F.col("_qid")), "left_anti"
     )

@@ -2,8 +2,8 @@
 
 For a large table joined on a foreign key to a table with unique keys (answers to their
 question, for instance), one key may hold a large share of the large side.  The heaviest
-keys are found with a partial aggregation and a top-k (at most :data:`HOT_KEYS` keys, a
-bounded broadcast); rows with those keys meet their few matching rows through a
+keys, those with at least :data:`HOT_SHARE` of the rows, are found with a partial
+aggregation; there can be no more than ``1 / HOT_SHARE``, a bounded broadcast.  Rows with those keys meet their few matching rows through a
 broadcast join, without a shuffle, and all other rows take the ordinary shuffle join.
 No row is dropped or duplicated: the two paths split the large side by key.
 """
@@ -13,25 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Number of heaviest keys routed through the broadcast path.
-HOT_KEYS = 64
+#: Share of the rows from which a key is routed through the broadcast path.
+HOT_SHARE = 0.001
 
 
-def hot_keys(big: DataFrame, key: str, k: int = HOT_KEYS) -> DataFrame:
-    """The ``k`` most frequent values of ``big[key]`` as a one-column table ``_hot``."""
+def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """The values of ``big[key]`` with at least ``share`` of its rows, as a one-column table ``_hot``."""
     counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.desc("_n"), F.asc(key)).limit(k).select(F.col(key).alias("_hot"))
+    total = F.broadcast(counts.agg(F.sum("_n").alias("_all")))
+    return counts.join(total, F.col("_n") >= F.col("_all") * share).select(F.col(key).alias("_hot"))
 
 
-def split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", k: int = HOT_KEYS) -> DataFrame:
+def split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", share: float = HOT_SHARE) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key], how)`` with hot keys split off.
 
-    ``small`` must hold each key at most once, so its rows for the hot keys are at most
-    ``k`` and may be broadcast.  ``how`` is 'inner' or 'left'.
+    ``small`` must hold each key at most once, so its rows for the hot keys are as few
+    and may be broadcast.  ``how`` is 'inner' or 'left'.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(big, big_key, k))
+    hot = F.broadcast(hot_keys(big, big_key, share))
     big_hot = big.join(hot, F.col(big_key) == F.col("_hot"), "left_semi")
     big_cold = big.join(hot, F.col(big_key) == F.col("_hot"), "left_anti")
     small_hot = F.broadcast(small.join(hot, F.col(small_key) == F.col("_hot"), "left_semi"))

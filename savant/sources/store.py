@@ -65,8 +65,8 @@ class TableStore:
             version = versions[-1]
         return f"{self.root}/{name}/v{version:06d}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, version))
 
     def publish(
         self,

@@ -17,8 +17,10 @@ set of changed ids.  Per-batch contributions are stored as deltas under the batc
 the published counts are their sums, so a replayed batch adds nothing.  State tables
 (question versions, index, backlogs) are published as versions tagged with the batch,
 and a batch always reads the state as it stood before it, so a replay after a crash
-sees the same inputs.  Post and vote files are consumed by one driver, one batch at a
-time.
+sees the same inputs.  Every stored vote carries the index version it is credited
+against; only later versions re-credit it.  So either stream may stop between any two
+steps, the other may go on, and no vote counts twice or gets lost.  Post and vote files are
+consumed by one driver, one batch at a time.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def _post_contributions(rows: DataFrame, sign: int) -> DataFrame:
 def _accepted_contributions(questions: DataFrame, entries: DataFrame, sign: int) -> DataFrame:
     owners = entries.where(F.col("user_id") > 0).select(F.col("post_id").alias("_t"), F.col("user_id").alias("_o"))
     return (
-        questions.join(owners, F.col("accepted_id") == F.col("_t"), "inner")
+        A.join_accepted(questions, owners, "_t")
         .select("day", F.col("_o").alias("user_id"), F.explode("tags").alias("tag"))
         .where(F.col("tag") != "")
         .withColumn("cnt", F.lit(sign).cast("bigint"))
@@ -107,9 +109,12 @@ class IncrementalCredits:
         return _rows(self.store.deltas_before("classified_posts", b), S.POST_COLUMNS)
 
     def _votes(self, v: int | None = None) -> DataFrame | None:
-        if v is None:
-            return _rows(self.store.deltas("classified_votes"), S.VOTE_COLUMNS)
-        return _rows(self.store.delta("classified_votes", v), S.VOTE_COLUMNS)
+        stored = self.store.deltas("classified_votes") if v is None else self.store.delta("classified_votes", v)
+        return _rows(stored, [*S.VOTE_COLUMNS, "index_version"])
+
+    def index_version(self) -> int:
+        """The newest version of the index; 0 before the first."""
+        return max(self.store.versions("post_index"), default=0)
 
     def apply_posts(self, b: int) -> None:
         """Credit the stored rows of post batch ``b`` and re-credit earlier rows."""
@@ -129,6 +134,7 @@ class IncrementalCredits:
             kept = old_best.join(changed.select("post_id"), "post_id", "left_anti") if old_best is not None else None
             st.publish("questions_best", _union([kept, changed]).select(*QUESTION_BEST), cluster_by=["post_id"], batch=b)
         best = st.read_before("questions_best", b + 1)
+        best = batch_best if best is None else best  # no question has arrived yet
         changed_ids = changed.select(F.col("post_id").alias("_cid"))
 
         # inherited tags of untagged answers
@@ -174,6 +180,7 @@ class IncrementalCredits:
         moved_ids = new_entries.select(F.col("post_id").alias("_mid"))
         old_moved = old_entries.join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi") if old_entries is not None else None
         index = st.read_before("post_index", b + 1)
+        index = new_entries if index is None else index
 
         # acceptances: this batch's questions, and earlier ones whose target moved
         questions_b = rows.where(F.col("post_type") == 1).select("accepted_id", "day", "tags")
@@ -186,10 +193,11 @@ class IncrementalCredits:
                 acc_parts.append(_accepted_contributions(pointing, old_moved, -1))
         st.write_delta("daily_accepted_counts", b, _net(_union(acc_parts), C.DAILY_ACCEPTED_KEYS))
 
-        # votes already stored on posts whose entry moved
+        # votes credited against an earlier index, on posts whose entry moved
         votes = self._votes()
         if votes is not None:
-            on_moved = votes.join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi")
+            version = st.version_before("post_index", b + 1) or 0
+            on_moved = votes.where(F.col("index_version") < version).join(moved_ids, F.col("post_id") == F.col("_mid"), "left_semi")
             parts = [_vote_contributions(on_moved, new_entries, 1)]
             if old_moved is not None:
                 parts.append(_vote_contributions(on_moved, old_moved, -1))
@@ -208,11 +216,12 @@ class IncrementalCredits:
         self._publish_counts()
 
     def apply_votes(self, v: int) -> None:
-        """Credit the stored votes of vote batch ``v`` against the current index."""
+        """Credit the stored votes of vote batch ``v`` against the index they were stored with."""
         st = self.store
         votes = self._votes(v)
-        index = st.read("post_index") if st.exists("post_index") else None
-        if index is not None:
+        stored = st.delta("classified_votes", v).select("index_version").first()
+        if stored is not None and stored.index_version:
+            index = st.read("post_index", stored.index_version)
             st.write_delta("vote_credits", v, _net(_vote_contributions(votes, index, 1), C.DAILY_VOTE_KEYS))
         self._publish_counts()
 

@@ -10,6 +10,6 @@ def test_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, 1 if i % 3 else i % 50) for i in range(3000)], "id bigint, fk bigint")
     small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "pk bigint, v string")
     for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in split_join(big, small, "fk", "pk", how, k=4).select("id", "fk", "v").collect())
+        got = sorted(tuple(r) for r in split_join(big, small, "fk", "pk", how, share=0.02).select("id", "fk", "v").collect())
         want = sorted(tuple(r) for r in big.join(small, F.col("fk") == F.col("pk"), how).select("id", "fk", "v").collect())
         assert got == want, how
