@@ -130,8 +130,8 @@ def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, lift: float = 5.
     texts that hold no term chosen so far, at least ``min_documents`` have it, ``lift``
     times its rate in clean texts, and ``surprise`` standard deviations more than that
     rate explains.  Looking at texts without a term only keeps out ordinary words of toxic
-    texts.  The most surprising term wins, then the longest.  A stem may also start
-    harmless words: it then weighs less, and a single one in a text proves little.
+    texts.  The term in most of them wins, less what chance explains, then the longest.
+    A stem may also start harmless words: a single one in a text then proves little.
     """
     lexicon = default_lexicon()
     if sample["y"].nunique() < 2:
@@ -145,14 +145,15 @@ def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, lift: float = 5.
     left = [terms & maybe for terms in toxic if known.isdisjoint(terms)]
     while left:
         found = Counter(term for terms in left for term in terms)
-        excess = {
-            term: (n - rate[term] * len(left)) / math.sqrt(rate[term] * len(left) + 1)
+        chance = {term: rate[term] * len(left) for term in found}
+        marks = [
+            term
             for term, n in found.items()
-            if n >= max(min_documents, lift * rate[term] * len(left))
-        }
-        term, most = min(excess.items(), key=lambda x: (-x[1], -len(x[0]), x[0]), default=("", 0.0))
-        if most < surprise:
+            if n >= max(min_documents, lift * chance[term]) and n - chance[term] >= surprise * math.sqrt(chance[term] + 1)
+        ]
+        if not marks:
             break
+        term = min(marks, key=lambda term: (chance[term] - found[term], -len(term), term))
         known.add(term)
         left = [terms for terms in left if term not in terms]
     odds = {t: math.log((seen[t] + 1) / (len(toxic) + 2)) - math.log((clean[t] + 1) / (len(sample) - len(toxic) + 2)) for t in known}
