@@ -1,74 +1,97 @@
 """An order of documents in which every source keeps its target share throughout.
 
-Each source's documents are cut into blocks.  With a target weight w, its j-th block is
+Each source's documents are cut into blocks.  With a target share w, its j-th block is
 released at time (j - 1) / w and due at j / w, counted in blocks of the whole mixture.
 Always taking the released block that is due first keeps every source within one block of
-its share at every point.  The weights are whole parts of a period after which the pattern
-repeats, so only one period is scheduled and every document computes its own place.
+its exact share at every point.  One pass over the blocks, not the documents, makes this
+schedule; the documents then look up their places.
 
-Everything is built from SQL functions and runs in the JVM.
+Documents are only touched by SQL functions, which run in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from array import array
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import lcm
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from savant.llm.common import checkpointed
+from savant.session import new_work_dir
 
-#: Parts that the weights are rounded to; every source gets one at least.
+#: Sources without a weight share one block in so many.
 PERIOD = 1000
-#: Most sources that can be mixed; finer sources are grouped before.
-MAX_SOURCES = 10_000
+#: Blocks of the schedule that are held in memory before they are written.
+WRITTEN_TOGETHER = 1_000_000
 #: Documents of one source that are numbered together, however large the source is.
 BUCKET = 256
 
 
 def source_parts(documents: DataFrame, weights: dict[str, float] | None = None, period: int = PERIOD) -> DataFrame:
-    """``source, documents, parts``: each source's size and its part of the period.
+    """``source, documents, parts``: each source's size and its exact weight.
 
     Without ``weights`` a source weighs the square root of its number of documents, which
-    lifts small sources.  A source that ``weights`` leaves out gets the least part.
+    lifts small sources.  The sources that ``weights`` leaves out together weigh one
+    ``period``-th of the others.
     """
     sizes = documents.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
     if weights is None:
-        weight = F.sqrt("documents")
-    else:
-        known = [x for name, value in weights.items() for x in (F.lit(name), F.lit(float(value)))]
-        weight = F.coalesce(F.create_map(*known)[F.col("source")], F.lit(0.0)) if known else F.lit(1.0)
-    sizes = sizes.withColumn("weight", weight)
-    total = sizes.agg(F.sum("weight").alias("total"))
-    parts = F.greatest(F.lit(1), F.round(F.col("weight") * period / F.greatest("total", F.lit(1e-300)))).cast("int")
+        return sizes.withColumn("parts", F.sqrt("documents"))
+    known = [x for name, value in weights.items() for x in (F.lit(name), F.lit(float(value)))]
+    weight = F.create_map(*known)[F.col("source")] if known else F.lit(None).cast("double")
+    sizes = sizes.withColumn("weight", F.when(weight > 0, weight))
+    total = sizes.agg(F.sum("weight").alias("total"), F.count_if(F.col("weight").isNull()).alias("others"))
+    parts = F.coalesce("weight", F.col("total") / period / F.col("others"), F.lit(1.0))
     return sizes.join(F.broadcast(total)).select("source", "documents", parts.alias("parts"))
 
 
-def period_schedule(parts: DataFrame) -> DataFrame:
-    """``source, turn, slot, parts, period``: the slot of each source's turns within one period.
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int, int]]:
+    """``source, turn, slot`` of every block, in order of the slots.
 
-    A fold over the slots gives each to the released block with the earliest deadline;
-    equal deadlines go to the source that comes first by name.
-    """
-    row = parts.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("sources"), F.sum("parts").cast("int").alias("period"))
-    fold = """
-        aggregate(
-          sequence(0, period - 1),
-          named_struct('done', transform(sources, s -> 0), 'slots', cast(array() as array<int>)),
-          (acc, t) -> transform(
-            array(array_min(filter(
-              transform(sources, (s, i) -> named_struct(
-                'due', cast(ceil((acc.done[i] + 1) * period / s.parts) as int),
-                'i', i,
-                'released', acc.done[i] < s.parts and floor(acc.done[i] * period / s.parts) <= t)),
-              x -> x.released)).i),
-            chosen -> named_struct(
-              'done', transform(acc.done, (d, i) -> if(i = chosen, d + 1, d)),
-              'slots', array_append(acc.slots, chosen)))[0],
-          acc -> acc.slots)
+    Weights count exactly as written, so no rounding adds up.  When a source runs out its
+    slots go to blocks that are released already, or stay empty.
     """
-    slots = row.where("period > 0").select("sources", "period", F.posexplode_outer(F.expr(fold)).alias("slot", "i"))
-    turns = slots.select(F.expr("sources[i].source").alias("source"), F.expr("sources[i].parts").alias("parts"), "slot", "period")
-    order = Window.partitionBy("source").orderBy("slot")
-    return turns.withColumn("turn", F.row_number().over(order) - 1)
+    exact = [Fraction(repr(weight)) for weight in weights]
+    unit = lcm(*(weight.denominator for weight in exact))
+    shares = [int(weight * unit) for weight in exact]
+    total, turns, slot = sum(shares), [0] * len(shares), 0
+    ready = [(-(-total // share), i) for i, share in enumerate(shares)]
+    heapify(ready)
+    waiting: list[tuple[int, int, int]] = []
+    while ready or waiting:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            heappush(ready, heappop(waiting)[1:])
+        _, i = heappop(ready)
+        yield i, turns[i], slot
+        slot += 1
+        turns[i] = turn = turns[i] + 1
+        if turn < blocks[i]:
+            heappush(waiting, (turn * total // shares[i], -(-(turn + 1) * total // shares[i]), i))
+
+
+def _stored_schedule(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+    """The schedule as a table ``_source, _block, _slot``, written piece by piece."""
+    path = f"{new_work_dir(spark, 'mixture')}/schedule"
+    kinds = pa.schema([("_source", pa.int32()), ("_block", pa.int64()), ("_slot", pa.int64())])
+    turns = schedule(blocks, weights)
+    while True:
+        columns = [array("q") for _ in kinds]
+        for row in islice(turns, WRITTEN_TOGETHER):
+            for column, value in zip(columns, row):
+                column.append(value)
+        piece = pa.table([pa.array(np.frombuffer(c, np.int64)).cast(k.type) for c, k in zip(columns, kinds)], kinds)
+        spark.createDataFrame(piece).write.mode("append").parquet(path)
+        if len(piece) < WRITTEN_TOGETHER:
+            return spark.read.parquet(path)
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block: int = 16, period: int = PERIOD) -> DataFrame:
@@ -76,36 +99,37 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
 
     ``mix_slot`` numbers blocks over the whole mixture from 0 and ``mix_place`` the ``block``
     documents within one.  Within a source the order is random but fixed by content.  When a
-    source runs out its slots stay empty and the others keep their proportions.  Every row
+    source runs out the others keep their proportions, and slots may stay empty.  Every row
     stays; rows without a source are mixed as a source of their own.  Columns with the new
     names are replaced.
     """
     documents = documents.drop("mix_slot", "mix_place")
-    parts = checkpointed(source_parts(documents, weights, period))
-    if parts.count() > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    schedule = checkpointed(period_schedule(parts))
-    sources = F.broadcast(parts.select(F.col("source").alias("_source"), F.ceil(F.col("documents") / BUCKET).alias("_buckets")))
+    spark = documents.sparkSession
+    parts = source_parts(documents, weights, period).orderBy("source").toArrow()
+    sizes = parts["documents"].to_pylist()
+    slots = _stored_schedule(spark, [-(-n // block) for n in sizes], parts["parts"].to_pylist())
+    numbers = pa.table({"_name": parts["source"], "_source": pa.array(range(len(sizes)), pa.int32()), "_buckets": pa.array([-(-n // BUCKET) for n in sizes], pa.int64())})
     key = F.xxhash64("doc_id", "text")
     bucket = F.pmod(F.shiftrightunsigned(key, 16), F.col("_buckets"))
-    dealt = documents.join(sources, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_key", key).withColumn("_bucket", bucket)
-    sizes = dealt.groupBy("_source", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = _running_total(sizes)
+    sources = F.broadcast(spark.createDataFrame(numbers))
+    dealt = documents.join(sources, F.col("source").eqNullSafe(F.col("_name"))).withColumn("_key", key).withColumn("_bucket", bucket)
+    before = checkpointed(_running_total(dealt.groupBy("_source", "_bucket").agg(F.count(F.lit(1)).alias("_n"))).select("_source", "_bucket", "_n", "_before"))
+    first, last = F.floor(F.col("_before") / block), F.floor((F.col("_before") + F.col("_n") - 1) / block)
+    places = (
+        before.withColumn("_block", F.explode(F.sequence(first, last)))
+        .join(slots, ["_source", "_block"])
+        .groupBy("_source", "_bucket")
+        .agg(F.first("_before").alias("_before"), F.array_sort(F.collect_list("_slot")).alias("_slots"))
+    )
     order = Window.partitionBy("_source", "_bucket").orderBy("_key", "doc_id")
-    numbered = (
+    placed = (
         dealt.withColumn("_row", F.row_number().over(order))
-        .join(before.select(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), "_before"), F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
+        .join(places, ["_source", "_bucket"])
         .withColumn("_number", F.col("_before") + F.col("_row") - 1)
-        .withColumn("_block", F.floor(F.col("_number") / block))
-    )
-    turns = F.broadcast(schedule.select(F.col("source").alias("_of"), F.col("turn").alias("_turn"), F.col("slot").alias("_slot"), F.col("period").alias("_period")))
-    shares = F.broadcast(parts.select(F.col("source").alias("_whose"), F.col("parts").alias("_parts")))
-    placed = numbered.join(shares, F.col("_source").eqNullSafe(F.col("_whose"))).join(
-        turns, F.col("_source").eqNullSafe(F.col("_of")) & (F.pmod(F.col("_block"), F.col("_parts")) == F.col("_turn"))
     )
     return placed.select(
         *(F.col(f"`{c}`") for c in documents.columns),
-        (F.floor(F.col("_block") / F.col("_parts")) * F.col("_period") + F.col("_slot")).cast("long").alias("mix_slot"),
+        F.col("_slots")[(F.floor(F.col("_number") / block) - first).cast("int")].alias("mix_slot"),
         (F.col("_number") % block).cast("int").alias("mix_place"),
     )
 
