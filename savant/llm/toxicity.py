@@ -72,9 +72,11 @@ class Lexicon:
     intercept: float = 12.0
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds the letters of every term; a word and a stem with the same letters are kept together."""
         found = ahocorasick.Automaton()
         for term in self.weights:
-            found.add_word(term.rstrip("*"), (term, len(term.rstrip("*"))))
+            letters = term.rstrip("*")
+            found.add_word(letters, (*found.get(letters, ()), term))
         if self.weights:
             found.make_automaton()
         return found
@@ -97,12 +99,14 @@ def hits(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[str, tup
     if not len(automaton):
         return
     folded = fold(text)
-    for last, (term, length) in automaton.iter(folded):
-        start, end = last + 1 - length, last + 1
+    for last, terms in automaton.iter(folded):
+        start, end = last + 1 - len(terms[0].rstrip("*")), last + 1
         if start and text[start - 1].isalpha():
             continue
-        if (term[-1] == "*") == (end < len(text) and text[end].isalpha()):
-            yield term, _phrases(folded, start, end)
+        goes_on = end < len(text) and text[end].isalpha()
+        for term in terms:
+            if (term[-1] == "*") == goes_on:
+                yield term, _phrases(folded, start, end)
 
 
 def density(text: str, lexicon: Lexicon, automaton: ahocorasick.Automaton) -> float:
@@ -158,7 +162,7 @@ def learn_lexicon(sample: pd.DataFrame, min_documents: int = 5, lift: float = 5.
         left = [terms for terms in left if term not in terms]
     odds = {t: math.log((seen[t] + 1) / (len(toxic) + 2)) - math.log((clean[t] + 1) / (len(sample) - len(toxic) + 2)) for t in known}
     strongest = max(odds.values())
-    lexicon.weights = {t: 1.0 if not seen[t] + clean[t] else max(0.0, odds[t] / strongest) for t in known}
+    lexicon.weights = {t: 1.0 if not seen[t] + clean[t] else max(0.0, odds[t] / strongest) for t in sorted(known)}
     automaton = lexicon.automaton()
     phrases = {0: Counter(), 1: Counter()}
     for text, y in zip(sample["text"], sample["y"], strict=True):
