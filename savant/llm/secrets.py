@@ -3,7 +3,8 @@
 Three patterns always report: an assignment to a name such as ``password``, a cloud access
 key, and a long hexadecimal string.  Further candidates are all long tokens that mix
 letters and digits.  A small convolutional network reads each candidate with the text
-around it and reports those that look like credentials.
+around it and reports those that look like credentials.  It reads a long candidate piece
+by piece, as a key may stand anywhere in a path, and the likeliest piece decides.
 
 The network is trained on labelled examples made from the formats that credentials and
 harmless identifiers have.  Its threshold is the highest that still finds the wanted share
@@ -18,6 +19,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,8 +38,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 HEX_RUN = bytes(ord("x") if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 TOKEN_RUN = bytes(ord("x") if chr(i) in string.ascii_letters + string.digits + "+/_=-" else 32 for i in range(256))
 
-#: Characters of a candidate and of the text on either side that the network reads.
+#: Characters of a candidate and of the text on either side that the network reads at once.
 INSIDE, AROUND = 40, 24
+#: Characters from one piece of a long candidate to the next.
+STEP = 20
 ALPHABET = string.ascii_letters + string.digits + "+/_.=-:\"' \n@#(){}[]<>,;"
 CODES = {ord(c): i + 1 for i, c in enumerate(ALPHABET)}
 CODE_OF = np.array([CODES.get(i, len(ALPHABET) + 1) for i in range(128)], np.uint8)
@@ -60,10 +64,13 @@ def candidates(text: str) -> Iterator[re.Match]:
     return CANDIDATE.finditer(text) if b"x" * 16 in text.encode("ascii", "replace").translate(TOKEN_RUN) else iter(())
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The candidate's first characters between its surroundings, at a fixed width."""
+def windows(text: str, start: int, end: int) -> Iterator[str]:
+    """Overlapping pieces of the candidate that cover all of it, each between its surroundings, at a fixed width."""
     before = text[max(0, start - AROUND) : start].rjust(AROUND, "\0")
-    return before + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0") + text[end : end + AROUND].ljust(AROUND, "\0")
+    after = text[end : end + AROUND].ljust(AROUND, "\0")
+    last = max(start, end - INSIDE)
+    for at in (*range(start, last, STEP), last):
+        yield before + text[at : min(end, at + INSIDE)].ljust(INSIDE, "\0") + after
 
 
 def encode(windows: list[str]) -> np.ndarray:
@@ -175,7 +182,7 @@ def labelled_examples(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.
     ]
     names = ["key", "auth", "Bearer", "credential", "private_key", "access", "pwd"]
     y = rng.random(n) < 0.5
-    windows = []
+    examples = []
     for positive in y:
         makers = secret if positive else harmless
         token = makers[rng.integers(len(makers))]()
@@ -183,8 +190,8 @@ def labelled_examples(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.
         if rng.random() < 0.4:
             before += f"{rng.choice(names) if positive else word()}{rng.choice([' = ', ': ', '=', ' '])}{rng.choice(['', chr(34)])}"
         text = f"{before}{token}{rng.choice(['', chr(34), '.', ',', ';'])} {word()} {word()} {word()}"
-        windows.append(window(text, len(before), len(before) + len(token)))
-    return encode(windows), y.astype(float)
+        examples.append(next(windows(text, len(before), len(before) + len(token))))
+    return encode(examples), y.astype(float)
 
 
 @cache
@@ -206,10 +213,12 @@ def _added(texts: list[str], taken: list[list[tuple[int, int, str]]], network: C
         for m in candidates(text)
         if not any(start < m.end() and m.start() < end for start, end, _ in taken[i])
     ]
-    for at in range(0, len(found), 1024):
-        part = found[at : at + 1024]
-        scores = network.forward(encode([window(texts[i], start, end) for i, start, end in part]))[0]
-        yield from ((i, (start, end, "network")) for (i, start, end), p in zip(part, scores, strict=True) if p >= network.threshold)
+    pieces = ((n, piece) for n, (i, start, end) in enumerate(found) for piece in windows(texts[i], start, end))
+    secret = set()
+    while part := list(islice(pieces, 1024)):
+        scores = network.forward(encode([piece for _, piece in part]))[0]
+        secret.update(n for (n, _), p in zip(part, scores, strict=True) if p >= network.threshold)
+    yield from ((found[n][0], (*found[n][1:], "network")) for n in sorted(secret))
 
 
 def find_secrets(documents: DataFrame, network: CharNetwork | None = None) -> DataFrame:
