@@ -25,7 +25,8 @@ from savant.llm.trees import BoostedTrees
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)(?=[\s/>])"
+    r"(?:(?<=svg)(?:[^>\"']|\"[^\"]*\"|'[^']*')*?/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
     r"|<[!?/][^>]*>|<[!?/a-z][^>]*\Z",
     re.S | re.I,
