@@ -7,7 +7,9 @@ vectors of the visited cells are compared exactly and the best of all tables are
 
 Nearness is the inner product.  For the hashing alone vectors are scaled by the greatest
 norm and given one more coordinate that makes them equally long; the nearest vector is
-then also the one with the largest inner product.
+then also the one with the largest inner product.  Vectors of very different norms are
+scaled and hashed in ranges of their own, so that a few long ones don't press all others
+into one cell.  A query that still meets too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from savant.llm.common import checkpointed
 
 #: Vectors, and queries, that are compared in one piece; a cell with more is cut into blocks.
 BLOCK = 4096
+#: The greatest norm of a range is at most so many times its least.
+RANGE = 2.0
 
 
 @dataclass(frozen=True)
@@ -69,8 +73,8 @@ class Probing:
         return np.array(cells)
 
 
-def cell_ids(cells: np.ndarray, table: int) -> np.ndarray:
-    """One number for each cell of each table."""
+def cell_ids(cells: np.ndarray, table: int | np.ndarray) -> np.ndarray:
+    """One number for each cell of each table; every norm range has tables of its own."""
     ids = np.full(len(cells), table, np.int64)
     for column in cells.T:
         ids = ids * 4096 + (column + 2048)
@@ -87,7 +91,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("v") == (length["length"] if length else 0))
 
 
-def _hashed(rows: DataFrame, probing: Probing, norm: float, visiting: bool) -> DataFrame:
+def norm_ranges(rows: DataFrame) -> np.ndarray:
+    """The greatest norm of each range, in rising order."""
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    tops = []
+    for row in rows.groupBy(F.floor(8 * F.log2(norm)).alias("step")).agg(F.max(norm).alias("norm")).orderBy(F.desc("norm")).collect():
+        if not tops or row["norm"] < tops[-1] / RANGE:
+            tops.append(row["norm"])
+    return np.array(tops[::-1] or [1.0])
+
+
+def _hashed(rows: DataFrame, probing: Probing, norms: np.ndarray, visiting: bool) -> DataFrame:
     """``cell, id, v`` with the vector as bytes: the cell of each vector, or all that a query visits."""
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,23 +109,37 @@ def _hashed(rows: DataFrame, probing: Probing, norm: float, visiting: bool) -> D
             if frame.empty:
                 continue
             v = np.stack(frame["v"].to_numpy())
-            scale = np.linalg.norm(v, axis=1, keepdims=True) if visiting else norm
-            unit = v / scale
+            length = np.linalg.norm(v, axis=1)
+            own = np.searchsorted(norms * (1 + 1e-9), length).clip(max=len(norms) - 1)
+            unit = v / (length if visiting else norms[own])[:, None]
             rest = np.sqrt(np.clip(1 - (unit**2).sum(axis=1, keepdims=True), 0, None))
             unit = np.hstack([unit, np.zeros_like(rest) if visiting else rest])
             data = np.array([row.tobytes() for row in v], object)
             for table in range(probing.tables):
                 places = probing.places(unit, table)
                 if visiting:
-                    cells = [cell_ids(probing.visits(place), table) for place in places]
-                    repeat = [len(c) for c in cells]
-                    yield pd.DataFrame({"cell": np.concatenate(cells), "id": frame["vec_id"].to_numpy().repeat(repeat), "v": data.repeat(repeat)})
+                    visits = [probing.visits(place) for place in places]
+                    repeat = [len(cells) for cells in visits]
+                    for part in range(len(norms)):
+                        cells = cell_ids(np.concatenate(visits), part * probing.tables + table)
+                        yield pd.DataFrame({"cell": cells, "id": frame["vec_id"].to_numpy().repeat(repeat), "v": data.repeat(repeat)})
                 else:
-                    yield pd.DataFrame({"cell": cell_ids(np.floor(places).astype(np.int64), table), "id": frame["vec_id"], "v": data})
+                    cells = cell_ids(np.floor(places).astype(np.int64), own * probing.tables + table)
+                    yield pd.DataFrame({"cell": cells, "id": frame["vec_id"], "v": data})
 
     return rows.mapInPandas(assign, "cell long, id long, v binary")
 
 
+def _in_one_cell(rows: DataFrame) -> DataFrame:
+    """``cell, id, v`` with all vectors in the same cell."""
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"cell": 0, "id": frame["vec_id"], "v": [np.asarray(v, float).tobytes() for v in frame["v"]]})
+
+    return rows.mapInPandas(pack, "cell long, id long, v binary")
+
+
 def _blocked(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
     """Gives each row a block of its cell and copies it to every block of the other side."""
     dealt = rows.join(blocks, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
@@ -137,9 +165,26 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, probing: Probing | None
     """
     probing = probing or Probing()
     rows = checkpointed(usable_vectors(vectors))
-    norm = rows.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
-    index = _hashed(rows, probing, norm, visiting=False)
-    visits = checkpointed(_hashed(rows.where(query), probing, norm, visiting=True))
+    norms = norm_ranges(rows)
+    visits = checkpointed(_hashed(rows.where(query), probing, norms, visiting=True))
+    found = checkpointed(_ranked(_compared(_hashed(rows, probing, norms, visiting=False), visits, k), k))
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = checkpointed(rows.where(query).join(served, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    whole = _ranked(_compared(_in_one_cell(rows), _in_one_cell(short), k), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(whole)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the pairs found for each query, each vector once."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score``: the ``k`` best vectors of each block of each cell that a query visits."""
     blocks = (
         index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("vector_blocks"))
         .join(visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), "cell")
@@ -151,11 +196,14 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, probing: Probing | None
         if candidates.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         candidates = candidates.sort_values("id", kind="stable")
-        ids, v = candidates["id"].to_numpy(), np.frombuffer(b"".join(candidates["v"])).reshape(len(candidates), -1)
+        v = np.frombuffer(b"".join(candidates["v"])).reshape(len(candidates), -1)
+        ids, starts = np.unique(candidates["id"].to_numpy(), return_index=True)
         out = []
         for start in range(0, len(queries), 256):
             part = queries.iloc[start : start + 256]
             scores = np.frombuffer(b"".join(part["v"])).reshape(len(part), -1) @ v.T
+            if len(ids) < len(v):  # an id that occurs twice takes one place
+                scores = np.maximum.reduceat(scores, starts, axis=1)
             for own, row in zip(part["id"], scores, strict=True):
                 row[ids == own] = -np.inf
                 best = best_of(row, k)
@@ -163,11 +211,8 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, probing: Probing | None
                 out.append((np.full(len(best), own), ids[best], row[best]))
         return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out), strict=True)})
 
-    found = (
+    return (
         _blocked(index, blocks, "vector_block", "query_block").groupBy(*keys)
         .cogroup(_blocked(visits, blocks, "query_block", "vector_block").groupBy(*keys))
         .applyInPandas(compare, "query_id long, vec_id long, score double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
