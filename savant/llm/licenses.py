@@ -3,7 +3,8 @@
 Templates are indexed by winnowed fingerprints: of every three neighbouring word triples
 the least hash is kept, so any five words shared with a template hit its index.  A hit
 picks a candidate place, where the template is aligned with the document inside a narrow
-band.  The share of the template's words that align decides, and the aligned words give
+band.  Whole license texts share phrases with ordinary prose, so they need many hits near
+one place.  The share of the template's words that align decides, and the aligned words give
 the span.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,9 @@ ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 GRAM, WINDOW = 3, 3
 #: Words that the document may have more or less than the template at any point of the alignment.
 BAND = 12
+#: Words from which a template counts as a whole text. Its band is a ``DRIFT``-th of its length, as list marks and
+#: headings come and go, and a ``HITS``-th of its fingerprints must hit; a fifth of changed words leaves far more.
+WHOLE, DRIFT, HITS = 100, 25, 10
 
 #: License names with their texts or usual notices.
 TEMPLATES = [
@@ -56,32 +61,43 @@ TEMPLATES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
+#: The whole texts lie in files called after their license; what follows a second dot tells versions apart.
+TEMPLATES += [
+    (re.sub(r"(\.\d-clause)?\.txt$", "", file.name), file.read_text("utf-8"))
+    for file in sorted((files("savant.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
+]
 
 
-def align(template: list[str], words: list[str], offset: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND) -> tuple[int, int, int]:
     """Words of ``template`` matched in order, and the first and last word of ``words`` that match.
 
-    The template's i-th word may match a word at most ``BAND`` away from ``offset + i``.
-    Each cell of the band holds the longest common subsequence so far.
+    The template's i-th word may match a word at most ``band`` away from ``offset + i``.
+    Each cell of the band holds the longest common subsequence so far.  Of equally long
+    ones the one nearest to ``offset`` wins.
     """
-    size = 2 * BAND + 1
+    size, low = 2 * band + 1, offset - band
+    near = np.zeros(len(template) + size, np.int64)
+    inside = words[max(0, low) : max(0, low + len(near))]
+    near[max(0, -low) : max(0, -low) + len(inside)] = inside
     best = np.zeros((len(template) + 1, size + 1), np.int32)
     for i, word in enumerate(template):
-        low = offset + i - BAND
-        equal = [0 <= low + j < len(words) and words[low + j] == word for j in range(size)]
-        row = np.maximum(best[i, 1:], np.where(equal, best[i, :size] + 1, 0))  # the cell above is one to the right
+        row = np.maximum(best[i, 1:], np.where(near[i : i + size] == word, best[i, :size] + 1, 0))  # the cell above is one to the right
         best[i + 1, :size] = np.maximum.accumulate(row)
-    i, j, last = len(template), int(best[-1, :size].argmax()), -1
+    i, j, last = len(template), max(band, int(best[-1, :size].argmax())), -1
     total, first = int(best[-1, j]), -1
     while i > 0 and best[i, j] > 0:
-        if j > 0 and best[i, j - 1] == best[i, j]:
+        left = j > 0 and best[i, j - 1] == best[i, j]
+        if left and j > band:
             j -= 1
-        elif best[i - 1, j + 1] == best[i, j]:
-            i, j = i - 1, j + 1
-        else:
-            first = offset + i - 1 - BAND + j
+        elif near[i - 1 + j] == template[i - 1] and best[i - 1, j] + 1 == best[i, j]:
+            first = low + i - 1 + j
             last = max(last, first)
             i -= 1
+        elif left:
+            j -= 1
+        else:
+            i, j = i - 1, j + 1
     return total, first, last
 
 
@@ -91,46 +107,72 @@ class LicenseIndex:
     def __init__(self, templates: list[tuple[str, str]]):
         self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
         self.number = {word: i + 1 for i, word in enumerate(sorted({w for _, words in self.templates for w in words}))}
+        self.numbers = [self.numbered(words) for _, words in self.templates]
+        self.least = []
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for t, (_, words) in enumerate(self.templates):
+        for t, words in enumerate(self.numbers):
             grams = self.grams(words)
             hashes = [xxhash.xxh64_intdigest(int(g).to_bytes(8, "little")) for g in grams]
             chosen = {min(range(i, min(i + WINDOW, len(grams))), key=lambda j: (hashes[j], -j)) for i in range(max(1, len(grams) - WINDOW + 1))}
+            self.least.append(len(chosen) // HITS if len(words) >= WHOLE else 1)
             for place in sorted(chosen):
                 self.index[int(grams[place])].append((t, place))
         self.known = np.array(sorted(self.index))
 
-    def grams(self, words: list[str]) -> np.ndarray:
+    def numbered(self, words: list[str]) -> np.ndarray:
+        """A number for each word; 0 for those that occur in no template."""
+        return np.fromiter((self.number.get(word, 0) for word in words), np.int64, len(words))
+
+    def grams(self, ids: np.ndarray) -> np.ndarray:
         """A number for each word triple; 0 where a word occurs in no template."""
-        ids = np.fromiter((self.number.get(word, 0) for word in words), np.int64, len(words))
         if len(ids) < GRAM:
             return np.zeros(0, np.int64)
         a, b, c = ids[:-2], ids[1:-1], ids[2:]
         size = len(self.number) + 1
         return np.where((a > 0) & (b > 0) & (c > 0), (a * size + b) * size + c, 0)
 
+    def places(self, t: int, offsets: list[int]) -> Iterator[int]:
+        """Where to align a template, given the places that its hits point to."""
+        size = len(self.numbers[t])
+        if size < WHOLE:
+            apart = BAND // 2 if size > 2 * BAND else 0  # a short notice may start again at once
+            taken: set[int] = set()
+            for offset in offsets:
+                if taken.isdisjoint(range(offset - apart, offset + apart + 1)):
+                    taken.add(offset)
+                    yield offset
+        elif len(offsets) >= self.least[t]:
+            band, ordered = max(BAND, size // DRIFT), np.sort(offsets)
+            ends = np.searchsorted(ordered, ordered + band, "right")
+            hits = ends - np.arange(len(ordered))
+            while hits.max() >= self.least[t]:
+                start = int(hits.argmax())
+                yield int(ordered[(start + ends[start]) // 2])
+                hits[np.abs(ordered - ordered[start]) <= size // 2] = 0  # the text can't start again so soon
+
     def scan(self, text: str, coverage: float) -> list[tuple[int, int, str, float]]:
         """``start, end, name, coverage`` of each license in ``text``; of overlapping ones the best match."""
         lowered = text.lower()
         if len(lowered) != len(text):  # some letters become two, which would move the offsets
             lowered = text.translate(ASCII_LOWER)
         words = WORD.findall(lowered)
-        grams = self.grams(words)
-        places = np.flatnonzero(np.isin(grams, self.known)) if grams.any() else []
+        numbers = self.numbered(words)
+        grams = self.grams(numbers)
+        places = np.flatnonzero(self.known[np.searchsorted(self.known, grams).clip(max=len(self.known) - 1)] == grams) if grams.any() else np.zeros(0, int)
         if not len(places):
             return []
-        offsets: dict[int, set[int]] = defaultdict(set)
-        for place in places:
+        offsets: dict[int, list[int]] = defaultdict(list)
+        for place in places.tolist():
             for t, at in self.index[int(grams[place])]:
-                if not any(place - at - near in offsets[t] for near in range(-BAND // 2, BAND // 2 + 1)):
-                    offsets[t].add(int(place - at))
-        found = []
-        for t, starts in offsets.items():
-            name, template = self.templates[t]
-            for offset in starts:
-                matched, first, last = align(template, words, offset)
+                offsets[t].append(place - at)
+        found = set()
+        for t, hits in offsets.items():
+            name, template = self.templates[t][0], self.numbers[t]
+            band = max(BAND, len(template) // DRIFT) if len(template) >= WHOLE else BAND
+            for offset in self.places(t, hits):
+                matched, first, last = align(template, numbers, offset, band)
                 if matched >= coverage * len(template):
-                    found.append((-matched * matched / len(template), first, last, name, matched / len(template)))
+                    found.add((-matched * matched / len(template), first, last, name, matched / len(template)))
         spans, taken = None, []
         for _, first, last, name, share in sorted(found):
             if all(last < a or b < first for a, b, *_ in taken):
