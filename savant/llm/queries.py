@@ -7,10 +7,13 @@ and returns a row for each row of the table it reads.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from savant.llm import decontamination, licenses, mixing, neighbours, page_text, personal_data, quality, secrets, simhash, toxicity
+from savant.llm import token_counts as token_lengths
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +103,9 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("findings")).alias("spans"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether it exceeds a context of 2,048."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return token_lengths.count_tokens(_table(spark, data_dir, "documents"), path).select("doc_id", "n_bytes", "n_tokens", "over_limit")
