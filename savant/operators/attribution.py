@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from savant.operators.joins import split_join
-
 OWNED_COLUMNS = ["file_name", "line_no", "post_id", "post_type", "user_id", "parent_id", "accepted_id", "day", "tags"]
 INHERITED_COLUMNS = OWNED_COLUMNS + ["inherited"]
 INDEX_COLUMNS = ["post_id", "post_type", "user_id", "tags"]
@@ -49,15 +47,15 @@ def inherit_tags(owned: DataFrame) -> DataFrame:
 
     Questions and tagged answers pass unchanged with inherited false.  An untagged answer
     whose parent is not an owned question is dropped; :func:`unresolved_references` lists
-    it.  The parent's owner may be -1.  A question with very many answers is joined on a
-    broadcast path of its own (:func:`~savant.operators.joins.split_join`).
+    it.  The parent's owner may be -1.
     """
     questions = distinct_questions(owned).select(F.col("post_id").alias("_parent"), F.col("tags").alias("_ptags"))
     passed = owned.where((F.col("post_type") == 1) | (F.size("tags") > 0)).select(
         *OWNED_COLUMNS, F.lit(False).alias("inherited")
     )
     inherited = (
-        split_join(_untagged_answers(owned), questions, "parent_id", "_parent", "inner")
+        _untagged_answers(owned)
+        .join(questions, F.col("parent_id") == F.col("_parent"))
         .withColumn("tags", F.col("_ptags"))
         .select(*OWNED_COLUMNS, F.lit(True).alias("inherited"))
     )
@@ -99,7 +97,12 @@ def vote_tallies(votes: DataFrame) -> DataFrame:
 
 
 def vote_credits(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """``(user_id, tag, day, post_type, vote_type, n)``: votes credited to the post's owner.
+    """The votes, tallied and credited (see :func:`credit_tallies`)."""
+    return credit_tallies(vote_tallies(votes), index)
+
+
+def credit_tallies(tallies: DataFrame, index: DataFrame) -> DataFrame:
+    """``(user_id, tag, day, post_type, vote_type, n)``: tallied votes credited to the post's owner.
 
     Each vote counts once per indexed tag, on the vote's day; votes on unindexed posts and
     on posts owned by -1 give nothing.  ``n`` is the number of such votes.
@@ -108,7 +111,7 @@ def vote_credits(votes: DataFrame, index: DataFrame) -> DataFrame:
         "post_id", F.col("post_type"), F.col("user_id"), F.col("tags")
     )
     return (
-        vote_tallies(votes)
+        tallies
         .join(owners, "post_id", "inner")
         .select("user_id", F.explode("tags").alias("tag"), "day", "post_type", "vote_type", "n")
         .where(F.col("tag") != "")
@@ -161,21 +164,10 @@ def attribute_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _missing_targets(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """Rows whose ``key`` is not in ``known`` (one column ``_known``).
-
-    The anti-join runs on the distinct keys only; the rows are then matched to the missing
-    keys by a join that keeps hot keys out of a single task.
-    """
-    keys = rows.select(F.col(key).alias("_key")).distinct()
-    missing = keys.join(known, F.col("_key") == F.col("_known"), "left_anti")
-    return split_join(rows, missing, key, "_key").drop("_key")
-
-
 def unresolved_answers(owned: DataFrame) -> DataFrame:
     """Untagged answers without an owned parent question: (kind 'answer', id, target)."""
     questions = distinct_questions(owned).select(F.col("post_id").alias("_known"))
-    return _missing_targets(_untagged_answers(owned), "parent_id", questions).select(
+    return _untagged_answers(owned).join(questions, F.col("parent_id") == F.col("_known"), "left_anti").select(
         F.lit("answer").alias("kind"), F.col("post_id").alias("id"), F.col("parent_id").alias("target")
     )
 
@@ -183,14 +175,16 @@ def unresolved_answers(owned: DataFrame) -> DataFrame:
 def unresolved_accepted(owned: DataFrame, index: DataFrame) -> DataFrame:
     """Questions whose accepted_id (not -1) is not indexed: (kind 'accepted', id, target)."""
     asked = owned.where((F.col("post_type") == 1) & (F.col("accepted_id") != -1))
-    return _missing_targets(asked, "accepted_id", index.select(F.col("post_id").alias("_known"))).select(
+    known = index.select(F.col("post_id").alias("_known"))
+    return asked.join(known, F.col("accepted_id") == F.col("_known"), "left_anti").select(
         F.lit("accepted").alias("kind"), F.col("post_id").alias("id"), F.col("accepted_id").alias("target")
     )
 
 
 def unresolved_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     """Votes on unindexed posts: (kind 'vote', id = vote_id, target = post_id)."""
-    return _missing_targets(votes, "post_id", index.select(F.col("post_id").alias("_known"))).select(
+    known = index.select(F.col("post_id").alias("_known"))
+    return votes.join(known, F.col("post_id") == F.col("_known"), "left_anti").select(
         F.lit("vote").alias("kind"), F.col("vote_id").alias("id"), F.col("post_id").alias("target")
     )
 
@@ -259,7 +253,7 @@ def retry_backlog(owned: DataFrame, post_lines: DataFrame) -> DataFrame:
     )
     answers = ranked.where((F.col("post_type") == 2) & (F.size("tags") == 0))
     return (
-        split_join(answers, first_question, "parent_id", "_qid", "inner")
+        answers.join(first_question, F.col("parent_id") == F.col("_qid"))
         .where(F.col("_qseq") > F.col("_seq"))
         .select("post_id", "file_name", "line_no", "resolved_in")
     )

@@ -34,12 +34,6 @@ def daily_post_counts(post_tags: DataFrame) -> DataFrame:
     return post_tags.groupBy(*DAILY_POST_KEYS).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def combine_post_counts(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Question and answer daily counts in one table; a key present in both is summed."""
-    both = questions.unionByName(answers)
-    return both.groupBy(*DAILY_POST_KEYS).agg(F.sum("cnt").cast("bigint").alias("cnt"))
-
-
 def daily_accepted_counts(accepted_tags: DataFrame) -> DataFrame:
     """Accepted answers per (day, user, tag); the day is the question's."""
     return accepted_tags.groupBy(*DAILY_ACCEPTED_KEYS).agg(F.count(F.lit(1)).alias("cnt"))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from savant.functions.columns import ascii_label
 
 #: The per-topic lists of a profile: list name, its element fields (after ``tag``).
 PROFILE_LISTS = {
@@ -56,23 +57,30 @@ def _qa_user_id(text: F.Column) -> F.Column:
     return F.coalesce(F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
-def link_accounts(accounts: DataFrame, reputations: DataFrame, projects: DataFrame) -> DataFrame:
-    """Each account's earliest row resolved to its Q&A user and committer.
+def account_ids(accounts: DataFrame) -> DataFrame:
+    """Each account's earliest row: ``account_id, name, created_at, qa_user_id, committer_id``.
 
     qa_user_id is the text without surrounding spaces read as a number (0 when null,
-    empty or not a number); committer_id is '' when null.  reputation and projects are 0
-    when the other side is unknown.
+    empty or not a number); committer_id is '' when null.
     """
     first = accounts.groupBy("account_id").agg(
         F.min_by(F.struct("name", "created_at", "qa_user_id", "committer_id"), F.col("created_at")).alias("_r")
     )
-    linked = first.select(
+    return first.select(
         "account_id",
         F.col("_r.name").alias("name"),
         F.col("_r.created_at").alias("created_at"),
         _qa_user_id(F.col("_r.qa_user_id")).alias("qa_user_id"),
         F.coalesce(F.col("_r.committer_id"), F.lit("")).alias("committer_id"),
     )
+
+
+def link_accounts(accounts: DataFrame, reputations: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each account resolved to its Q&A user and committer (see :func:`account_ids`).
+
+    reputation and projects are 0 when the other side is unknown.
+    """
+    linked = account_ids(accounts)
     rep = reputations.select(F.col("user_id").alias("_uid"), F.col("reputation").alias("_rep"))
     proj = projects.select(F.col("committer_id").alias("_cid"), F.col("projects").alias("_proj"))
     return (
@@ -170,41 +178,17 @@ def profile_series(profiles: DataFrame) -> DataFrame:
     label is the tag without its non-ASCII characters, so two tags may share a label.
     """
 
-    def label(tag: F.Column) -> F.Column:
-        return F.regexp_replace(tag, r"[^\x00-\x7F]", "")
-
     def series(list_col: str, field: str) -> F.Column:
         kind = "double" if list_col in ("share", "percentile") else "bigint"
         elements = F.col(list_col) if kind == "double" else F.filter(list_col, lambda e: e[field] > 0)
-        return F.transform(elements, lambda e: F.struct(label(e["tag"]).alias("label"), e[field].cast(kind).alias("value")))
+        return F.transform(elements, lambda e: F.struct(ascii_label(e["tag"]).alias("label"), e[field].cast(kind).alias("value")))
 
     return profiles.select(
         "account_id",
         *(series(*source).alias(name) for name, source in SERIES.items()),
-        F.transform("summary", lambda e: label(e["tag"])).alias("topics"),
+        F.transform("summary", lambda e: ascii_label(e["tag"])).alias("topics"),
         *(
             F.transform("summary", lambda e: e[field].cast("bigint")).alias(f"topic_{field}")
             for field in ("question_votes", "answer_votes", "accepted")
         ),
     )
-
-
-def account_profile_lookup(profiles: DataFrame, account_id: str) -> DataFrame:
-    """The profile row of one account, or no row when it does not exist."""
-    return profiles.where(F.col("account_id") == F.lit(account_id))
-
-
-__all__ = [
-    "account_profile_lookup",
-    "committer_projects",
-    "distinct_memberships",
-    "expertise_score",
-    "link_accounts",
-    "linked_users",
-    "profile_headline",
-    "profile_lists",
-    "profile_series",
-    "user_activity",
-    "user_profiles",
-    "user_reputation",
-]

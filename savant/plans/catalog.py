@@ -8,27 +8,52 @@ the others store the parsed rows and daily counts once and read them several tim
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from savant.operators import approximate as X
 from savant.operators import attribution as A
 from savant.operators import counts as C
+from savant.operators import experts as E
 from savant.operators import profile as P
 from savant.operators import ranking as R
 from savant.plans.dump import Dump
+from savant.session import checkpoint_root
 from savant.sources import parse as S
 from savant.sources import reports
+from savant.sources.store import TableStore
+
+def published_tables(spark: SparkSession, data_dir: str) -> TableStore:
+    """The tables that the queries below publish under their names, for later jobs and sessions.
+
+    They lie in the session's checkpoint folder, apart for each input folder.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{checkpoint_root(spark)}/tables/{source}")
+
+
+def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, **layout) -> DataFrame:
+    store = published_tables(spark, data_dir)
+    return store.read(name, store.publish(name, df, **layout))
+
 
 # ---------------------------------------------------------------- parsing and quality
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir, materialize=False).posts.select(*S.POST_COLUMNS)
+    """Typed post rows, published as ``posts``; the unusable lines as ``rejected_post_lines``."""
+    d = Dump(spark, data_dir)
+    _publish(spark, data_dir, "rejected_post_lines", d.classified_posts.where("outcome = 'rejected'").select(*S.REJECTED_COLUMNS))
+    return _publish(spark, data_dir, "posts", d.posts.select(*S.POST_COLUMNS))
 
 
 def parse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir, materialize=False).votes.select(*S.VOTE_COLUMNS)
+    """Typed vote rows, published as ``votes``; the unusable lines as ``rejected_vote_lines``."""
+    d = Dump(spark, data_dir)
+    _publish(spark, data_dir, "rejected_vote_lines", d.classified_votes.where("outcome = 'rejected'").select(*S.REJECTED_COLUMNS))
+    return _publish(spark, data_dir, "votes", d.votes.select(*S.VOTE_COLUMNS))
 
 
 def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +65,8 @@ def parse_committers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir, materialize=False).rejected
+    """Every unusable line with its reason, published as ``rejected_lines``."""
+    return _publish(spark, data_dir, "rejected_lines", Dump(spark, data_dir, materialize=False).rejected)
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +101,9 @@ def inherit_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).index.select(*A.INDEX_COLUMNS)
+    """Type, owner and tags of every post id, published as ``post_index``."""
+    index = A.post_index(Dump(spark, data_dir).resolved)
+    return _publish(spark, data_dir, "post_index", index.select(*A.INDEX_COLUMNS), cluster_by=["post_id"], order=["post_id"])
 
 
 def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +323,8 @@ def profile_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dump(spark, data_dir).profiles
+    """One nested profile per account, published as ``user_profiles``."""
+    return _publish(spark, data_dir, "user_profiles", Dump(spark, data_dir).profiles, order=["account_id"])
 
 
 def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,9 +332,36 @@ def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_profile_lookup(spark: SparkSession, data_dir: str, account_id: str | None = None) -> DataFrame:
-    """The profile of ``account_id``; without one, of the first account id in sort order."""
+    """The headline of one account's profile; without ``account_id``, of the first account in sort order.
+
+    Starts from the account's ids, so every table is read for its user or committer only.
+    """
     d = Dump(spark, data_dir)
     if account_id is None:
-        first = d.accounts.agg(F.min("account_id").alias("_first"))
-        return d.profiles.join(first, F.col("account_id") == F.col("_first"), "left_semi").select(*P.HEADLINE_COLUMNS)
-    return P.account_profile_lookup(d.profiles, account_id).select(*P.HEADLINE_COLUMNS)
+        account_id = d.accounts.agg(F.min("account_id")).first()[0]
+    account = d.accounts.where(F.col("account_id") == F.lit(account_id))
+    ids = P.account_ids(account).first()
+    user, committer = (ids.qa_user_id, ids.committer_id) if ids else (None, None)
+    own = F.col("user_id") == F.lit(user)
+    projects = P.committer_projects(P.distinct_memberships(d.committers.where(F.col("committer_id") == F.lit(committer))))
+    totals = C.user_totals(
+        C.topic_post_counts(d.daily_posts.where(own)),
+        C.topic_accepted_counts(d.daily_accepted.where(own)),
+        C.topic_vote_matrix(d.daily_votes.where(own)),
+    )
+    return P.profile_headline(P.link_accounts(account, P.user_reputation(d.users.where(own), "min"), projects), projects, totals)
+
+
+# ---------------------------------------------------------------- experts
+
+
+def open_question_experts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Who could answer each question that has no accepted answer yet."""
+    d = Dump(spark, data_dir)
+    return E.question_experts(E.open_questions(d.owned, d.index), d.tag_user_answers, k)
+
+
+def project_topic_expertise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics the committers of each project know, judged by their answers."""
+    d = Dump(spark, data_dir)
+    return E.project_topic_expertise(E.project_members(d.linked, d.memberships), d.tag_user_answers, d.topic_accepted)

@@ -298,36 +298,3 @@ def load_committer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_vote_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily vote counts clustered by user and by tag; the user-major copy."""
     return vote_files_job(spark, data_dir)
-
-
-def upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the counts of the later post files into those of the earlier ones.
-
-    The stored table holds daily post counts over the first half of the post files (by
-    file_time, then file_name); the new batch is the per-key change that the remaining
-    files bring.  Both are stored as batch deltas and the sum is published as a new
-    version; applying the second batch again adds nothing.
-    """
-    jobs = _jobs(spark, data_dir, "upsert-daily-counts")
-    lines = jobs.inputs["post_lines"]
-    files = [name for _, name, _ in sorted(
-        (str(r.file_time), r.file_name, r.file_name) for r in lines.select("file_name", "file_time").distinct().collect()
-    )]
-    first = files[: len(files) // 2]
-    early = Dump(spark, tables={"post_lines": lines.where(F.col("file_name").isin(first))}, work_dir=f"{jobs.store.root}/_work/early")
-    full = Dump(spark, tables={"post_lines": lines}, work_dir=f"{jobs.store.root}/_work/full")
-    keys = C.DAILY_POST_KEYS
-    before = early.daily_posts.select(*keys, F.col("cnt").alias("_before"))
-    after = full.daily_posts.select(*keys, F.col("cnt").alias("_after"))
-    delta = (
-        after.join(before, keys, "full_outer")
-        .select(*keys, (F.coalesce("_after", F.lit(0)) - F.coalesce("_before", F.lit(0))).cast("bigint").alias("cnt"))
-        .where(F.col("cnt") != 0)
-    )
-    store = jobs.store
-    store.write_delta("daily_post_counts", 0, early.daily_posts)
-    store.publish_sum("daily_post_counts", keys)
-    for _ in range(2):
-        store.write_delta("daily_post_counts", 1, delta)
-    store.publish_sum("daily_post_counts", keys)
-    return store.read("daily_post_counts").select(*keys, "cnt")

@@ -324,6 +324,24 @@ TOPIC_LEADERBOARD_SQL = _with(
          SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
          FROM tag_user_answers) WHERE rank <= 10"""
 )
+OPEN_QUESTION_EXPERTS_SQL = _with(
+    """, leaders AS (SELECT tag, user_id FROM tag_user_answers
+                     QUALIFY row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) <= 10),
+       asked AS (SELECT DISTINCT i.post_id, i.user_id AS owner, unnest(i.tags) AS tag FROM post_index i
+                 WHERE i.post_type = 1 AND NOT EXISTS (
+                   SELECT 1 FROM owned o WHERE o.post_type = 1 AND o.post_id = i.post_id AND o.accepted_id <> -1)),
+       candidates AS (SELECT DISTINCT a.post_id, l.user_id FROM asked a JOIN leaders l USING (tag) WHERE l.user_id <> a.owner)
+       SELECT post_id, CAST(row_number() OVER (PARTITION BY post_id ORDER BY answers DESC, user_id) AS INTEGER) AS rank, user_id, answers
+       FROM (SELECT c.post_id, c.user_id, CAST(sum(t.cnt) AS BIGINT) AS answers
+             FROM candidates c JOIN asked a USING (post_id) JOIN tag_user_answers t ON t.tag = a.tag AND t.user_id = c.user_id
+             GROUP BY ALL)"""
+)
+PROJECT_TOPIC_EXPERTISE_SQL = _with(
+    """SELECT project, tag, count(*) AS experts, CAST(sum(cnt) AS BIGINT) AS answers, CAST(coalesce(sum(accepted), 0) AS BIGINT) AS accepted
+       FROM (SELECT DISTINCT m.project, l.qa_user_id AS user_id FROM link_accounts l JOIN memberships m USING (committer_id)
+             WHERE l.qa_user_id > 0)
+       JOIN tag_user_answers USING (user_id) LEFT JOIN topic_accepted_counts USING (user_id, tag) GROUP BY ALL"""
+)
 TOPIC_LEADERBOARD_ALL_SQL = _with(
     """SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
        FROM tag_user_answers"""
@@ -390,7 +408,6 @@ POST_FILES_JOB_SQL = DAILY_POST_COUNTS_SQL
 VOTE_FILES_JOB_SQL = DAILY_VOTE_COUNTS_SQL
 TAG_VOTE_LAYOUT_SQL = DAILY_VOTE_COUNTS_SQL
 FULL_REFRESH_JOB_SQL = PROFILE_HEADLINE_SQL
-UPSERT_DAILY_COUNTS_SQL = DAILY_POST_COUNTS_SQL
 LOAD_COMMITTER_PROJECTS_SQL = _with("SELECT * FROM memberships")
 LOAD_USERS_TABLE_SQL = _with(
     """SELECT user_id, reputation, r.name AS name, r.location AS location, r.email AS email, r.age AS age FROM (

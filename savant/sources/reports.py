@@ -8,25 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from savant.functions.columns import ascii_label
-from savant.sources import parse as S
 from savant.sources.xml_lines import line_shape
 
-KINDS = {"post": S.classify_posts, "vote": S.classify_votes, "user": S.classify_users, "committer": S.classify_committers}
-
-
-def dump_file_manifest(post_lines, vote_lines, user_lines, committer_lines) -> DataFrame:
-    """One row per input file: kind, time, consumption order and line outcomes.
+def manifest_from(classified: dict[str, DataFrame]) -> DataFrame:
+    """One row per input file of the classified line tables, one table per kind.
 
-    ``seq`` is the file's position within its kind by (file_time, file_name).  The per
-    line outcomes come from the same classification the parsers use; the ordered window
-    runs over one row per file.
+    ``seq`` is the file's position within its kind by (file_time, file_name); the ordered
+    window runs over one row per file.
     """
-    tables = {"post": post_lines, "vote": vote_lines, "user": user_lines, "committer": committer_lines}
-    return manifest_from({kind: KINDS[kind](df) for kind, df in tables.items()})
-
-
-def manifest_from(classified: dict[str, DataFrame]) -> DataFrame:
-    """The manifest from already classified line tables, one per kind."""
     per_file = reduce(
         DataFrame.unionByName,
         [

@@ -1,10 +1,9 @@
-"""Versioned Parquet tables: keyed upserts, additive merges and clustered layouts.
+"""Versioned Parquet tables: keyed upserts and clustered layouts.
 
 A stored table is a folder of versions ``v000001``, ``v000002``, ...  A new version is
 written under a temporary name and renamed into place when complete, so a reader that
 takes the highest version never sees a half-written table, and nothing that is being
-read is ever overwritten.  Additive counts are kept as per-batch deltas under
-``_deltas/delta_batch=N``: a replayed batch finds its delta already there and adds nothing.
+read is ever overwritten.
 """
 
 from __future__ import annotations
@@ -74,15 +73,12 @@ class TableStore:
         df: DataFrame,
         cluster_by: list[str] | None = None,
         order: list[str] | None = None,
-        batch: int | None = None,
-        markers: list[str] | None = None,
     ) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number.
 
         ``cluster_by`` range-partitions the rows and ``order`` (column names, a leading
         ``-`` meaning descending) sorts them within each file, so a reader filtering on
-        the leading key skips most row groups.  ``batch`` tags the version with the
-        stream batch that produced it (see :meth:`read_before`).
+        the leading key skips most row groups.
         """
         if cluster_by:
             df = df.repartitionByRange(*cluster_by)
@@ -92,42 +88,10 @@ class TableStore:
         version = (versions[-1] if versions else 0) + 1
         tmp = f"{self.root}/{name}/_tmp_{uuid.uuid4().hex}"
         df.write.parquet(tmp)
-        for marker in ([f"_batch_{batch}"] if batch is not None else []) + list(markers or []):
-            self._fs.create(self._Path(f"{tmp}/{marker}"), True).close()
         if not self._rename(tmp, self.path(name, version)):
             raise RuntimeError(f"another writer published version {version} of {name}")
         return version
 
-    def batch_of(self, name: str, version: int) -> int | None:
-        """The stream batch a version was published for, if it was tagged."""
-        for child in self._children(self.path(name, version)):
-            if child.startswith("_batch_"):
-                return int(child.removeprefix("_batch_"))
-        return None
-
-    def version_before(self, name: str, batch: int) -> int | None:
-        """The newest version published by a batch earlier than ``batch``."""
-        for v in reversed(self.versions(name)):
-            tag = self.batch_of(name, v)
-            if tag is not None and tag < batch:
-                return v
-        return None
-
-    def read_before(self, name: str, batch: int) -> DataFrame | None:
-        """The table as it stood before ``batch``: a consistent snapshot for replays."""
-        v = self.version_before(name, batch)
-        return None if v is None else self.spark.read.parquet(self.path(name, v))
-
-    def published_for(self, name: str, batch: int) -> bool:
-        """Whether a version tagged with ``batch`` exists (tags grow with the versions)."""
-        for v in reversed(self.versions(name)):
-            tag = self.batch_of(name, v)
-            if tag == batch:
-                return True
-            if tag is not None and tag < batch:
-                return False
-        return False
-
     def upsert(self, name: str, new: DataFrame, key: list[str], **layout) -> int:
         """Merge ``new`` into ``name``: a new row replaces the stored row with its key."""
         if self.exists(name):
@@ -137,85 +101,6 @@ class TableStore:
             merged = new
         return self.publish(name, merged, **layout)
 
-    # additive deltas
-    def write_delta(self, name: str, batch_id: int, delta: DataFrame) -> bool:
-        """Store one batch's delta once; returns False when that batch is already stored."""
-        final = f"{self.root}/{name}/_deltas/delta_batch={batch_id}"
-        if self._exists(final):
-            return False
-        tmp = f"{self.root}/{name}/_tmp_delta_{uuid.uuid4().hex}"
-        delta.write.parquet(tmp)
-        if not self._rename(tmp, final):
-            return False
-        return True
-
-    def delta(self, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}/_deltas/delta_batch={batch_id}")
-
-    def deltas_before(self, name: str, batch_id: int) -> DataFrame | None:
-        """All deltas of batches earlier than ``batch_id``."""
-        folder = f"{self.root}/{name}/_deltas"
-        earlier = [c for c in self._children(folder) if c.startswith("delta_batch=") and int(c.split("=")[1]) < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{c}" for c in earlier]).drop("delta_batch")
-
-    def deltas(self, name: str) -> DataFrame | None:
-        folder = f"{self.root}/{name}/_deltas"
-        if not self._children(folder):
-            return None
-        return self.spark.read.parquet(folder).drop("delta_batch")
-
-    def _delta_ids(self, name: str) -> list[int]:
-        folder = f"{self.root}/{name}/_deltas"
-        return sorted(int(c.split("=")[1]) for c in self._children(folder) if c.startswith("delta_batch="))
-
-    def _through(self, name: str, version: int) -> dict[str, int]:
-        """Per delta source, the last batch a version of a summed table includes."""
-        out = {}
-        for child in self._children(self.path(name, version)):
-            if child.startswith("_through_"):
-                source, batch = child.removeprefix("_through_").rsplit("_", 1)
-                out[source] = int(batch)
-        return out
-
-    def publish_sum(self, name: str, keys: list[str], measure: str = "cnt", sources: list[str] | None = None, keep_zero: bool = False, **layout) -> int:
-        """Publish the per-key sum of the deltas of ``sources`` (default: ``name`` itself).
-
-        The newest version records, per source, the last batch it includes; the next
-        version is that version plus only the newer deltas, so publishing costs the size
-        of the table plus the new batches, not the whole history.  Batches of one source
-        are stored in increasing order, one at a time.
-        """
-        sources = sources or [name]
-        versions = self.versions(name)
-        latest = versions[-1] if versions else None
-        through = self._through(name, latest) if latest is not None else {}
-        fresh, upto = [], dict(through)
-        for src in sources:
-            ids = [i for i in self._delta_ids(src) if i > through.get(src, -1)]
-            if ids:
-                folder = f"{self.root}/{src}/_deltas"
-                fresh.append(
-                    self.spark.read.option("basePath", folder)
-                    .parquet(*[f"{folder}/delta_batch={i}" for i in ids])
-                    .drop("delta_batch")
-                    .select(*keys, measure)
-                )
-                upto[src] = ids[-1]
-        if not fresh:
-            if latest is None:
-                raise FileNotFoundError(f"no deltas for {name}")
-            return latest
-        parts = ([self.read(name).select(*keys, measure)] if latest is not None else []) + fresh
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        totals = stacked.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
-        if not keep_zero:
-            totals = totals.where(F.col(measure) != 0)
-        return self.publish(name, totals, markers=[f"_through_{src}_{b}" for src, b in upto.items()], **layout)
-
 
 def sort_columns(order: list[str]) -> list[Column]:
     """Column names to sort keys; a leading ``-`` means descending."""
@@ -223,13 +108,12 @@ def sort_columns(order: list[str]) -> list[Column]:
 
 
 def write_layouts(store: TableStore, df: DataFrame, layouts: dict[str, tuple[list[str], list[str]]]) -> dict[str, int]:
-    """Store one result several times, each copy clustered for one access path."""
-    return {name: store.publish(name, df, cluster_by=cluster, order=order) for name, (cluster, order) in layouts.items()}
-
-
-def merge_counts(stored: DataFrame | None, delta: DataFrame, keys: list[str], measure: str = "cnt") -> DataFrame:
-    """Stored counts plus a delta: keys only in one side stay, shared keys are summed."""
-    if stored is None:
-        return delta.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
-    both = stored.select(*keys, measure).unionByName(delta.select(*keys, measure))
-    return both.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
+    """Store one result several times, each copy clustered for one access path.
+
+    ``df`` is computed for the first copy only; the others are made from that one.
+    """
+    versions = {}
+    for name, (cluster, order) in layouts.items():
+        versions[name] = store.publish(name, df, cluster_by=cluster, order=order)
+        df = store.read(name)
+    return versions

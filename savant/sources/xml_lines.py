@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from savant.functions.columns import is_xml_character, xml_unescape
+from savant.functions.columns import xml_unescape
 
 _NAME = r"[A-Za-z_:][-A-Za-z0-9_:.]*+"
-_REF = r"&(?:lt|gt|amp|quot|apos|#0*+[1-9][0-9]{0,6}|#x0*+[1-9A-Fa-f][0-9A-Fa-f]{0,5});"
+# Character references that XML doesn't allow: control characters, surrogates, U+FFFE, U+FFFF, beyond U+10FFFF.
+_NOT_DECIMAL = (
+    r"[0-8]?;|1[124-9];|2[0-9];|3[01];|5529[6-9];|55[3-9][0-9]{2};|56[0-9]{3};|57[0-2][0-9]{2};|573[0-3][0-9];|5734[0-3];"
+    r"|6553[45];|11141(?:1[2-9]|[2-9][0-9]);|1114[2-9][0-9]{2};|111[5-9][0-9]{3};|11[2-9][0-9]{4};|1[2-9][0-9]{5};|[2-9][0-9]{6};"
+)
+_NOT_HEX = r"[0-8BCEF]?;|1[0-9A-F];|D[89A-F][0-9A-F]{2};|FFF[EF];|1[1-9A-F][0-9A-F]{4};|[2-9A-F][0-9A-F]{5};"
+_REF = r"&(?:lt|gt|amp|quot|apos|#0*+(?!" + _NOT_DECIMAL + r")[0-9]{1,7}|#x0*+(?!(?i:" + _NOT_HEX + r"))[0-9A-Fa-f]{1,6});"
 _DQ = r'"[^"<&]*+(?:' + _REF + r'[^"<&]*+)*+"'
 _SQ = r"'[^'<&]*+(?:" + _REF + r"[^'<&]*+)*+'"
 
@@ -29,20 +35,11 @@ WRAPPER_PATTERN = r"^\uFEFF?\s*</?(?!row\b)[A-Za-z][A-Za-z0-9_]*\s*>\s*$"
 BLANK_PATTERN = r"^\s*$"
 
 
-def _bad_reference(line: Column) -> Column:
-    """Whether a character reference names a character that XML does not allow."""
-    found = F.concat(
-        F.regexp_extract_all(line, F.lit("&#0*([0-9]{1,7});"), F.lit(1)),
-        F.transform(F.regexp_extract_all(line, F.lit("&#x0*([0-9A-Fa-f]{1,6});"), F.lit(1)), lambda x: F.conv(x, 16, 10)),
-    )
-    return line.contains("&#") & F.exists(found, lambda code: ~is_xml_character(code.cast("bigint")))
-
-
 def line_shape(line: Column) -> Column:
     """'row', 'blank', 'declaration', 'wrapper' or 'malformed'."""
     return (
         F.when(line.rlike(BLANK_PATTERN), "blank")
-        .when(line.rlike(ROW_PATTERN) & ~_bad_reference(line), "row")
+        .when(line.rlike(ROW_PATTERN), "row")
         .when(line.rlike(DECLARATION_PATTERN), "declaration")
         .when(line.rlike(WRAPPER_PATTERN), "wrapper")
         .otherwise("malformed")

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 
+from savant.plans import catalog
 from savant.plans.dump import INPUT_TABLES
 from savant.plans.jobs import ExpertiseJobs
 from savant.session import new_work_dir
@@ -34,14 +35,19 @@ def test_resume_and_rerun(spark, sf0001):
     assert versions == {t: again.store.versions(t) for t in versions}
 
 
-def test_zero_measures_and_high_versions_survive(spark):
+def test_high_versions_are_found(spark):
     store = TableStore(spark, new_work_dir(spark, "store-test"))
     views = spark.createDataFrame([(1, 0), (2, 5)], "user_id long, views long")
-    store.write_delta("daily_views", 0, views)
-    store.publish_sum("daily_views", ["user_id"], measure="views", keep_zero=True)
-    assert store.read("daily_views").count() == 2
-    views.write.parquet(f"{store.root}/daily_views/v1000000")
-    assert store.versions("daily_views")[-1] == 1_000_000
+    store.publish("daily_views", views)
+    views.limit(1).write.parquet(f"{store.root}/daily_views/v1000000")
+    assert store.versions("daily_views")[-1] == 1_000_000 and store.read("daily_views").count() == 1
+
+
+def test_published_queries_can_be_read_by_name(spark, sf0001):
+    posts = catalog.parse_posts(spark, sf0001).count()
+    stored = catalog.published_tables(spark.newSession(), sf0001)
+    assert posts > 0 and stored.read("posts").count() == posts
+    assert stored.read("rejected_post_lines").count() > 0
 
 
 def test_session_without_checkpoint_setting():

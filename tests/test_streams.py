@@ -1,71 +1,155 @@
-"""Streams that stop between any two steps still credit every vote once, on made-up dump lines."""
+"""Counts that follow arriving files equal those of a batch over all of them, on made-up dump lines."""
 
+import os
 import tempfile
 
 import pytest
 
-from savant.sources import parse as S
-from savant.streaming.files import DumpStreams
+from savant.plans.dump import Dump
+from savant.streaming.files import DumpStream
+from savant.streaming.ledger import ActivityLedger
+from savant.streaming.profiles import ProfileLedger
 
-from .golden import POSTS, VOTES, line_table
+from .golden import POSTS, VOTES, line_table, tables
 
+QUESTIONS = [p for p in POSTS if 'PostTypeId="1"' in p]
+ANSWERS = [p for p in POSTS if 'PostTypeId="2"' in p]
 
-def credited(streams) -> list[tuple]:
-    return sorted(tuple(r) for r in streams.store.read("daily_vote_counts_by_user").select("day", "user_id", "tag", "post_type", "vote_type", "cnt").collect())
+
+def rows(df) -> list[tuple]:
+    return sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()), key=repr)
+
+
+def stored(ledger) -> list:
+    return [rows(t) for t in (ledger.daily_posts(), ledger.daily_accepted(), ledger.daily_votes(), ledger.daily_views(), ledger.post_index(), ledger.user_totals())]
+
+
+def batch(spark, posts, votes) -> list:
+    d = Dump(spark, tables={"post_lines": posts, "vote_lines": votes})
+    views = d.owned.where("post_type = 1").groupBy("day", "user_id").agg({"view_count": "sum"}).withColumnRenamed("sum(view_count)", "views")
+    return [rows(t) for t in (d.daily_posts, d.daily_accepted, d.daily_votes, views, d.index, d.user_totals)]
 
 
 @pytest.fixture(scope="module")
-def batches(spark):
+def files(spark):
     """The questions, the answers and the votes, as three files."""
-    questions = line_table(spark, "posts-0.xml", [p for p in POSTS if 'PostTypeId="1"' in p])
-    answers = line_table(spark, "posts-1.xml", [p for p in POSTS if 'PostTypeId="2"' in p], minute=1)
-    return questions, answers, line_table(spark, "votes-0.xml", VOTES)
+    return {
+        "questions": ("post", line_table(spark, "posts-0.xml", QUESTIONS)),
+        "answers": ("post", line_table(spark, "posts-1.xml", ANSWERS, minute=1)),
+        "votes": ("vote", line_table(spark, "votes-0.xml", VOTES)),
+    }
 
 
 @pytest.fixture(scope="module")
-def expected(spark, batches):
-    questions, answers, votes = batches
-    streams = DumpStreams(spark, tempfile.mkdtemp(prefix="savant-stream-"))
-    streams.post_batch(questions, 0)
-    streams.post_batch(answers, 1)
-    streams.vote_batch(votes, 0)
-    return credited(streams)
-
-
-def test_votes_stored_but_not_credited_when_more_posts_arrive(spark, batches, expected):
-    questions, answers, votes = batches
-    streams = DumpStreams(spark, tempfile.mkdtemp(prefix="savant-stream-"))
-    streams.post_batch(questions, 0)
-    streams._store_batch("vote", S.classify_votes, votes, 0, 1)  # the vote stream stops here
-    streams.post_batch(answers, 1)
-    streams.vote_batch(votes, 0)
-    assert credited(streams) == expected and sum(r[-1] for r in expected) > 0
-
-
-def test_votes_arrive_while_a_post_batch_is_half_done(spark, batches, expected, monkeypatch):
-    questions, answers, votes = batches
-    streams = DumpStreams(spark, tempfile.mkdtemp(prefix="savant-stream-"))
-    streams.post_batch(questions, 0)
-    write = streams.store.write_delta
-
-    def stop(name, *rest):
-        if name == "daily_accepted_counts":  # the first step after the new index is published
-            raise InterruptedError
-        return write(name, *rest)
-
-    with monkeypatch.context() as patched:
-        patched.setattr(streams.store, "write_delta", stop)
-        with pytest.raises(InterruptedError):
-            streams.post_batch(answers, 1)
-    streams.vote_batch(votes, 0)
-    streams.post_batch(answers, 1)
-    assert credited(streams) == expected
-
-
-def test_votes_before_any_post(spark, batches, expected):
-    questions, answers, votes = batches
-    streams = DumpStreams(spark, tempfile.mkdtemp(prefix="savant-stream-"))
-    streams.vote_batch(votes, 0)
-    streams.post_batch(answers, 0)
-    streams.post_batch(questions, 1)
-    assert credited(streams) == expected
+def expected(spark, files):
+    found = batch(spark, files["questions"][1].unionByName(files["answers"][1]), files["votes"][1])
+    assert all(found)
+    return found
+
+
+def new_ledger(spark, kind=ActivityLedger, **inputs):
+    return kind(spark, tempfile.mkdtemp(prefix="savant-ledger-"), buckets=2, **inputs)
+
+
+@pytest.mark.parametrize("order", [["questions", "answers", "votes"], ["votes", "answers", "questions"], ["answers", "votes", "questions"]])
+def test_any_order_equals_the_batch(spark, files, expected, order):
+    ledger = new_ledger(spark)
+    for name in order:
+        assert ledger.apply(*files[name])
+    assert stored(ledger) == expected
+    assert not ledger.apply(*files["answers"])  # delivered again
+
+
+def test_a_stop_at_any_write_leaves_the_last_state(spark, files, expected, monkeypatch):
+    ledger = new_ledger(spark)
+    ledger.apply(*files["votes"])
+    ledger.apply(*files["questions"])
+    before, write = stored(ledger), ledger.tables.write
+    for stop in range(1, 7):
+        calls = iter(range(1, 100))
+
+        def failing(*args, **options):
+            if next(calls) == stop:
+                raise InterruptedError
+            return write(*args, **options)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(ledger.tables, "write" if stop < 6 else "publish", failing if stop < 6 else lambda state: 1 / 0)
+            with pytest.raises((InterruptedError, ZeroDivisionError)):
+                ledger.apply(*files["answers"])
+        if stop in (1, 5, 6):
+            assert stored(ledger) == before
+    ledger.apply(*files["answers"])
+    assert stored(ledger) == expected
+
+
+def test_a_corrected_file_replaces_the_wrong_one(spark, files, expected):
+    ledger = new_ledger(spark)
+    wrong = [q.replace("java", "perl").replace('Id="4"', 'Id="40"', 1) for q in QUESTIONS] + ["junk"]
+    ledger.apply("post", line_table(spark, "posts-0.xml", wrong))
+    ledger.apply(*files["answers"])
+    ledger.apply(*files["votes"])
+    assert stored(ledger) != expected and "junk" in [r.line for r in ledger.rejected_lines().collect()]
+    ledger.apply(*files["questions"])
+    assert stored(ledger) == expected
+    assert ledger.rejected_lines().count() == 0
+
+
+def test_many_small_changes_are_summed_up(spark, monkeypatch):
+    monkeypatch.setattr("savant.streaming.ledger.MAX_PARTS", 2)
+    ledger = new_ledger(spark)
+    for i, line in enumerate(QUESTIONS[:4]):
+        ledger.apply("post", line_table(spark, f"posts-{i}.xml", [line]))
+    assert len(ledger.tables.current()["tables"]["credits_by_user"]) <= 2
+    assert rows(ledger.daily_posts()) == rows(Dump(spark, tables={"post_lines": line_table(spark, "p", QUESTIONS[:4])}).daily_posts)
+
+
+def test_profiles_follow(spark, files):
+    inputs = tables(spark)
+    dump = Dump(spark, tables=inputs)
+    ledger = new_ledger(spark, ProfileLedger, accounts=dump.accounts, users=dump.users, committers=dump.committers)
+    for name in ("answers", "votes", "questions"):
+        ledger.apply(*files[name])
+    assert rows(ledger.profiles()) == rows(dump.profiles)
+
+
+def write_file(folder: str, name: str, lines: list[str], time: int) -> None:
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("".join(f"{line}\n" for line in lines))
+    os.utime(path, (time, time))
+
+
+def test_raw_files_are_taken_in_one_by_one(spark, expected, monkeypatch):
+    root = tempfile.mkdtemp(prefix="savant-landing-")
+    folders = {kind: os.path.join(root, kind) for kind in ("post", "vote")}
+    for folder in folders.values():
+        os.mkdir(folder)
+    write_file(folders["post"], "b 1.xml", ANSWERS, 1_000)
+    write_file(folders["post"], "a.xml", QUESTIONS, 1_000)
+    write_file(folders["vote"], "a.xml", VOTES, 500)
+    ledger = new_ledger(spark)
+    stream = DumpStream(ledger, folders)
+    apply, order = ledger.apply, []
+
+    def once_broken(kind, lines):
+        order.append((kind, lines.first().file_name))
+        if order.count(("post", "a.xml")) == 1 and order[-1] == ("post", "a.xml"):
+            raise OSError("made-up fault")
+        return apply(kind, lines)
+
+    monkeypatch.setattr(ledger, "apply", once_broken)
+    left = stream.run(f"{root}/checkpoint")
+    assert order == [("vote", "a.xml"), ("post", "a.xml"), ("post", "b 1.xml")]
+    assert [os.path.basename(path) for path in left] == ["a.xml"] and os.listdir(folders["post"]) == ["a.xml"]
+
+    assert DumpStream(ledger, folders).run(f"{root}/checkpoint") == []  # a restart tries the failed file again
+    assert stored(ledger) == expected
+    assert sorted(os.listdir(f"{folders['post']}_done")) == [".a.xml.crc", "a.xml", "b 1.xml"] or sorted(os.listdir(f"{folders['post']}_done")) == ["a.xml", "b 1.xml"]
+    log = [(r.kind, r.batch_id, r.file_name, r.parsed, r.rejected) for r in stream.consumption_log().orderBy("kind", "batch_id").collect()]
+    assert log == [("post", 0, "a.xml", len(QUESTIONS), 0), ("post", 1, "b 1.xml", len(ANSWERS), 0), ("vote", 0, "a.xml", len(VOTES) - 2, 0)]
+
+    number = ledger.tables.number()
+    write_file(folders["vote"], "a.xml", VOTES, 2_000)  # the same file arrives once more
+    assert DumpStream(ledger, folders).run(f"{root}/checkpoint") == []
+    assert ledger.tables.number() == number and "a.xml.2" in os.listdir(f"{folders['vote']}_done")
