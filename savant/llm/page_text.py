@@ -23,14 +23,6 @@ from pyspark.sql import functions as F
 
 from savant.llm.trees import BoostedTrees
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)(?=[\s/>])"
-    r"(?:(?<=svg)(?:[^>\"']|\"[^\"]*\"|'[^']*')*?/>|[^>]*>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
-    r"|<[!?/][^>]*>|<[!?/a-z][^>]*\Z",
-    re.S | re.I,
-)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that become nodes, by group.
 GROUPS = {
@@ -41,6 +33,20 @@ GROUPS = {
 GROUP_OF = {tag: i for i, tags in enumerate(GROUPS.values()) for tag in tags}
 #: Elements that only separate blocks of text.
 BREAKS = {"li", "dt", "dd", "tr", "td", "th", "hr", "caption", "figcaption", "html", "head", "summary", "address"}
+
+_REST_OF_TAG = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"  # a quote counts only right after "="
+_BLOCK_TAG = rf"</?(?:{'|'.join([*GROUP_OF, *sorted(BREAKS)])})[\s/>]"
+#: Comments, elements without article text, and tags.  An element that is never closed ends at
+#: the next block, except those whose content isn't markup.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(noscript|template|iframe|svg|select|button)(?=[\s/>]){_REST_OF_TAG}"
+    rf"(?:(?<=/)>|>(?:(?:(?!<\2[\s/>]).)*?</\2\s*>|(?:(?!{_BLOCK_TAG}).)*+))"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_REST_OF_TAG}>)"
+    r"|<[!?/][^>]*>|<[!?/a-z][^>]*\Z",
+    re.S | re.I,
+)
 #: Words in class, id and role, by what they say about an element.
 HINTS = {
     "content": ["article", "content", "post", "entry", "story", "main", "text", "prose", "body"],
@@ -68,19 +74,19 @@ class Page:
                 buffer.append(html[at : match.start()])
                 linked += in_link and match.start() - at
             at = match.end()
-            tag = (match[3] or "").lower()
+            tag = (match[4] or "").lower()
             if tag == "a":
-                in_link = not match[2]
+                in_link = not match[3]
             node = tag in GROUP_OF
             if not node and tag not in BREAKS:
-                if tag == "br" or match[1]:
+                if tag == "br" or match[1] or match[2]:
                     buffer.append(" ")
                 continue
             self._end_block(stack[-1], buffer, linked)
             buffer, linked = [], 0
             if not node or tag == "body":
                 continue
-            if match[2]:
+            if match[3]:
                 if tag in tags[1:]:
                     while tags.pop() != tag:
                         stack.pop()
@@ -90,8 +96,8 @@ class Page:
                 tags.pop()
                 stack.pop()
             hints = 0
-            if len(match[4]) > 1:
-                for attribute in ATTRIBUTE.finditer(match[4]):
+            if len(match[5]) > 1:
+                for attribute in ATTRIBUTE.finditer(match[5]):
                     for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", attribute[1] or attribute[2] or attribute[3] or ""):
                         if (hint := HINT_OF.get(word.lower())) is not None:
                             hints |= 1 << hint
@@ -236,7 +242,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id, url, text, n_chars``.
 
     Blocks of text are joined by an empty line, in page order; white space within a block
-    becomes one space.  One row per input row; null and empty pages have an empty text.
+    becomes one space.  What browsers show only without scripts (``noscript``) is left out, like
+    other notices.  One row per input row; null and empty pages have an empty text.
     """
     trees = trained_trees()
 
