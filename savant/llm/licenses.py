@@ -69,6 +69,24 @@ TEMPLATES += [
 ]
 
 
+#: Words by which licenses differ from the ones that they were made from, in the order that their names give them.
+CC_TERMS = {"noncommercial": "NC", "noderivatives": "ND", "noderivs": "ND", "sharealike": "SA"}
+GNU_KINDS = {"affero": "AGPL", "lesser": "LGPL", "library": "LGPL"}
+
+
+def precise_name(name: str, words: list[str]) -> str:
+    """The license that ``words`` really are, where close relatives share nearly all of a template."""
+    if name.startswith("CC-BY"):
+        terms = dict.fromkeys(term for word, term in CC_TERMS.items() if word in words)
+        return "-".join(["CC-BY", *terms, "4.0"]) if terms else name
+    if name.startswith("GPL"):
+        kinds = [before for before, *phrase in zip(words, words[1:], words[2:], words[3:]) if phrase == ["general", "public", "license"]]
+        for word, kind in GNU_KINDS.items():
+            if 2 * kinds.count(word) > len(kinds):
+                return kind + name.removeprefix("GPL")
+    return name
+
+
 def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND) -> tuple[int, int, int]:
     """Words of ``template`` matched in order, and the first and last word of ``words`` that match.
 
@@ -179,7 +197,7 @@ class LicenseIndex:
                 taken.append((first, last, name, share))
         if taken:
             spans = [m.span() for m in WORD.finditer(lowered)]
-        return sorted((spans[first][0], spans[last][1], name, share) for first, last, name, share in taken)
+        return sorted((spans[first][0], spans[last][1], precise_name(name, words[first : last + 1]), share) for first, last, name, share in taken)
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None, coverage: float = 0.8) -> DataFrame:

@@ -109,10 +109,11 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     sizes = parts["documents"].to_pylist()
     slots = _stored_schedule(spark, [-(-n // block) for n in sizes], parts["parts"].to_pylist())
     numbers = pa.table({"_name": parts["source"], "_source": pa.array(range(len(sizes)), pa.int32()), "_buckets": pa.array([-(-n // BUCKET) for n in sizes], pa.int64())})
-    key = F.xxhash64("doc_id", "text")
+    key = F.xxhash64("_doc.doc_id", "_doc.text")
     bucket = F.pmod(F.shiftrightunsigned(key, 16), F.col("_buckets"))
     sources = F.broadcast(spark.createDataFrame(numbers))
-    dealt = documents.join(sources, F.col("source").eqNullSafe(F.col("_name"))).withColumn("_key", key).withColumn("_bucket", bucket)
+    packed = documents.select(F.struct("*").alias("_doc"))  # columns of any name stay apart from those below
+    dealt = packed.join(sources, F.col("_doc.source").eqNullSafe(F.col("_name"))).withColumn("_key", key).withColumn("_bucket", bucket)
     before = checkpointed(_running_total(dealt.groupBy("_source", "_bucket").agg(F.count(F.lit(1)).alias("_n"))).select("_source", "_bucket", "_n", "_before"))
     first, last = F.floor(F.col("_before") / block), F.floor((F.col("_before") + F.col("_n") - 1) / block)
     places = (
@@ -121,14 +122,14 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
         .groupBy("_source", "_bucket")
         .agg(F.first("_before").alias("_before"), F.array_sort(F.collect_list("_slot")).alias("_slots"))
     )
-    order = Window.partitionBy("_source", "_bucket").orderBy("_key", "doc_id")
+    order = Window.partitionBy("_source", "_bucket").orderBy("_key", "_doc.doc_id")
     placed = (
         dealt.withColumn("_row", F.row_number().over(order))
         .join(places, ["_source", "_bucket"])
         .withColumn("_number", F.col("_before") + F.col("_row") - 1)
     )
     return placed.select(
-        *(F.col(f"`{c}`") for c in documents.columns),
+        "_doc.*",
         F.col("_slots")[(F.floor(F.col("_number") / block) - first).cast("int")].alias("mix_slot"),
         (F.col("_number") % block).cast("int").alias("mix_place"),
     )

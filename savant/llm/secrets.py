@@ -26,13 +26,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from savant.llm.licenses import TEMPLATES
+
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: A token the network judges: 16 characters or more of the alphabets that keys are written in.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
 #: Bytes of the two alphabets as x and all others as a blank, to see quickly whether a long run exists.
 HEX_RUN = bytes(ord("x") if chr(i) in "0123456789abcdef" else 32 for i in range(256))
@@ -46,6 +48,10 @@ ALPHABET = string.ascii_letters + string.digits + "+/_.=-:\"' \n@#(){}[]<>,;"
 CODES = {ord(c): i + 1 for i, c in enumerate(ALPHABET)}
 CODE_OF = np.array([CODES.get(i, len(ALPHABET) + 1) for i in range(128)], np.uint8)
 
+#: Parts of long words that people write.
+SYLLABLES = [a + b for a in ("b", "ch", "d", "f", "g", "h", "l", "m", "n", "r", "s", "sch", "st", "t", "th", "tr", "v", "w", "") for b in (
+    "a", "e", "i", "o", "u", "an", "en", "er", "es", "in", "ing", "ion", "is", "on", "or", "ou", "ung")]
+
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of every match of the three patterns."""
@@ -156,18 +162,23 @@ def labelled_examples(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.
     """``n`` windows made from known formats, and whether each holds a secret.
 
     All of them are invented.  Secrets are random strings in the alphabets of API keys,
-    signed tokens and key files; the others are identifiers, paths, numbers, slugs and
-    identifiers in code, which can be just as long.
+    signed tokens and key files; the others are identifiers, paths, numbers, slugs, long
+    words and names in code, which can be just as long.  Their words are partly invented and
+    partly those of license texts.
     """
     pick = lambda chars, size: "".join(rng.choice(list(chars), size))
     word = lambda: pick("abcdefghilmnoprstu", rng.integers(2, 9))
     letters, digits = string.ascii_letters, string.digits
+    choose = lambda *options: options[rng.integers(len(options))]
+    written = sorted({w for _, text in TEMPLATES for w in re.findall("[a-z]+", text)})
+    spoken = lambda least, most: "".join(SYLLABLES[i] for i in rng.integers(0, len(SYLLABLES), rng.integers(least, most)))
     secret = [
         lambda: pick(letters + digits, rng.integers(20, 64)),
         lambda: base64.b64encode(rng.bytes(int(rng.integers(15, 48)))).decode(),
         lambda: base64.urlsafe_b64encode(rng.bytes(int(rng.integers(15, 48)))).decode(),
         lambda: f"{rng.choice(['sk_live', 'sk', 'ghp', 'glpat', 'xoxb', 'pk', 'npm', 'hf'])}{rng.choice(['_', '-'])}{pick(letters + digits, rng.integers(20, 44))}",
         lambda: pick(string.ascii_uppercase + digits, rng.integers(24, 40)),
+        lambda: pick(choose(letters, letters, string.ascii_lowercase, string.ascii_uppercase), rng.integers(20, 64)),
     ]
     harmless = [
         lambda: pick(digits, rng.integers(16, 22)),
@@ -179,6 +190,12 @@ def labelled_examples(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.
         lambda: f"{rng.integers(1990, 2030)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}_{pick(digits, 6)}",
         lambda: rng.choice(list("=-_")) * int(rng.integers(12, 40)) + str(rng.integers(1, 1000)),
         lambda: word() * int(rng.integers(4, 9)) + str(rng.integers(1, 10)),
+        lambda: choose("-", "-", "/", "_", "+").join(spoken(1, 5) for _ in range(rng.integers(3, 8))),
+        lambda: choose("-", "-", "/", "_").join(written[i] for i in rng.integers(0, len(written), rng.integers(3, 12))) + choose("", "", f"/{rng.integers(1, 3000)}"),
+        lambda: "".join(written[i].capitalize() for i in rng.integers(0, len(written), rng.integers(3, 7))),
+        lambda: choose(str, str.capitalize, str.upper)(spoken(6, 14)),
+        lambda: "".join(spoken(1, 5).capitalize() for _ in range(rng.integers(3, 7))),
+        lambda: choose("=", "-", "_", "/", "x", "a") * int(rng.integers(16, 80)),
     ]
     names = ["key", "auth", "Bearer", "credential", "private_key", "access", "pwd"]
     y = rng.random(n) < 0.5
@@ -195,7 +212,7 @@ def labelled_examples(n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.
 
 
 @cache
-def trained_network(examples: int = 3000, recall: float = 0.99, seed: int = 7) -> CharNetwork:
+def trained_network(examples: int = 5000, recall: float = 0.99, seed: int = 7) -> CharNetwork:
     """The network, with the highest threshold that finds ``recall`` of the secrets kept back."""
     rng = np.random.default_rng(seed)
     network = CharNetwork.fresh(rng)

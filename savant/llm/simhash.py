@@ -133,22 +133,20 @@ def near_links(distinct: DataFrame, radius: int = 3) -> DataFrame:
     for number, pair in enumerate(combinations(BLOCKS, 2)):
         parts = [F.shiftrightunsigned(value, start).bitwiseAND((1 << width) - 1) for start, width in pair]
         keys.append(F.lit(number << 26).cast("long").bitwiseOR(F.shiftleft(parts[0], 13)).bitwiseOR(parts[1]))
-    buckets = (
-        distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
-        .where(F.size("members") > 1)
-    )
+    keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PIECE)
+    crowded = checkpointed(sizes.select("key", F.ceil(F.col("n") / PIECE).cast("int").alias("pieces")))
+    whole = keyed.join(crowded, "key", "left_anti").groupBy("key").agg(F.collect_list("fingerprint").alias("left")).where(F.size("left") > 1)
+    # a crowded bucket is dealt into pieces by hash, and each fingerprint copied to every pair its piece is in
+    dealt = keyed.join(crowded, "key").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    pair = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    sides = [F.collect_list(F.when(F.col("own") == F.col(place), F.col("fingerprint"))).alias(side) for place, side in (("i", "left"), ("j", "right"))]
     spark = distinct.sparkSession
     # a fixed number, as Spark would merge these small but costly partitions into one
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    pieces = (
-        buckets.withColumn("last", F.floor((F.size("members") - 1) / PIECE).cast("int"))
-        .select("members", "last", F.explode(F.sequence(F.lit(0), "last")).alias("i"))
-        .select("members", "i", F.explode(F.sequence("i", "last")).alias("j"))
-        .select(*(F.slice("members", F.col(at) * PIECE + 1, PIECE).alias(side) for at, side in (("i", "left"), ("j", "right"))))
-        .repartition(tasks, F.xxhash64("left", "right"))
-    )
+    parts = dealt.select("key", "fingerprint", "own", *pair).repartition(tasks, "key", "i", "j").groupBy("key", "i", "j").agg(*sides)
+    pieces = whole.select("left", F.col("left").alias("right")).unionByName(parts.select("left", "right")).repartition(tasks, F.xxhash64("left", "right"))
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -188,9 +186,9 @@ def one_per_group(documents: DataFrame, radius: int = 3, shingle: int = 3) -> Da
     tells them apart from what may be kept.
     """
     groups = near_duplicate_groups(documents, radius, shingle)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    kept = documents.join(copies, documents["doc_id"] == copies["copy"], "left_anti")
     ids = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    again = ids.where("count > 1").select(F.col("doc_id").alias("_again"))
-    once = kept.join(again, F.col("doc_id") == F.col("_again"), "left_anti")
-    return once.unionByName(kept.join(again, F.col("doc_id") == F.col("_again"), "left_semi").dropDuplicates(["doc_id"]))
+    again = ids.where("count > 1").select(F.col("doc_id").alias("again"))
+    once = kept.join(again, kept["doc_id"] == again["again"], "left_anti")
+    return once.unionByName(kept.join(again, kept["doc_id"] == again["again"], "left_semi").dropDuplicates(["doc_id"]))

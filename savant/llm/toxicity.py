@@ -20,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from savant.llm.common import fit_logistic, held_out, labelled_sample, sigmoid
 
@@ -187,8 +188,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
             x = np.array([_evidence(density(text or "", lexicon, automaton)) for text in frame["text"]], float)
             yield frame.assign(toxicity=sigmoid(lexicon.slope * x + lexicon.intercept))
 
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(score, f"{fields}, toxicity double")
+    return kept.mapInPandas(score, StructType([*kept.schema, StructField("toxicity", DoubleType())]))
 
 
 def toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
