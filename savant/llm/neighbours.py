@@ -10,13 +10,19 @@ norm and given one more coordinate that makes them equally long; the nearest vec
 then also the one with the largest inner product.  Vectors of very different norms are
 scaled and hashed in ranges of their own, so that a few long ones don't press all others
 into one cell.  A query that still meets too few vectors is compared with all of them.
+
+How many tables, directions and cells that takes depends on the vectors: clusters need few,
+vectors without any need most of the cells.  So the true neighbours of a few queries are
+found first, and the cheapest setting that meets enough of them is used for all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heappop, heappush
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,22 +33,23 @@ from savant.llm.common import checkpointed
 
 #: Vectors, and queries, that are compared in one piece; a cell with more is cut into blocks.
 BLOCK = 4096
+#: Queries whose true neighbours settle the probing, vectors that show how full the cells are, and the share to find.
+TRIED, SEEN, RECALL = 60, 2_000, 0.95
 #: The greatest norm of a range is at most so many times its least.
-RANGE = 2.0
+RANGE = 1.25
 
 
 @dataclass(frozen=True)
 class Probing:
     """Tables, directions per table, cell width and cells visited per table.
 
-    The defaults find over nine tenths of the true neighbours even among vectors without
-    any clusters; clustered vectors need fewer probes.  More directions make smaller cells.
+    More directions make smaller cells.
     """
 
-    tables: int = 3
+    tables: int = 1
     directions: int = 4
     width: float = 2.0
-    probes: int = 24
+    probes: int = 96
     seed: int = 11
 
     def places(self, unit: np.ndarray, table: int) -> np.ndarray:
@@ -82,13 +89,11 @@ def cell_ids(cells: np.ndarray, table: int | np.ndarray) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, v`` (doubles) without null, zero and non-finite vectors or those of a rare length."""
+    """``vec_id, v`` (doubles) without null, zero and non-finite vectors."""
     v = F.col("embedding").cast("array<double>")
     finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v")).where("vec_id is not null and v is not null")
-    rows = rows.where(finite & F.exists("v", lambda x: x != 0))
-    length = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("v") == (length["length"] if length else 0))
+    return rows.where(finite & F.exists("v", lambda x: x != 0))
 
 
 def norm_ranges(rows: DataFrame) -> np.ndarray:
@@ -101,6 +106,51 @@ def norm_ranges(rows: DataFrame) -> np.ndarray:
     return np.array(tops[::-1] or [1.0])
 
 
+def _equally_long(v: np.ndarray, norms: np.ndarray, visiting: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors as they are hashed, with one coordinate more, and the norm range of each."""
+    length = np.linalg.norm(v, axis=1)
+    own = np.searchsorted(norms * (1 + 1e-9), length).clip(max=len(norms) - 1)
+    unit = v / (length if visiting else norms[own])[:, None]
+    rest = np.sqrt(np.clip(1 - (unit**2).sum(axis=1, keepdims=True), 0, None))
+    return np.hstack([unit, np.zeros_like(rest) if visiting else rest]), own
+
+
+def fitting_probing(rows: DataFrame, query: str, k: int, norms: np.ndarray) -> Probing:
+    """The setting with the fewest comparisons that meets :data:`RECALL` of the true neighbours.
+
+    They are those of :data:`TRIED` queries, the ones whose ids hash lowest, among all vectors.
+    """
+    order = [F.xxhash64("vec_id"), F.col("vec_id")]
+    tried = checkpointed(rows.where(query).orderBy(*order).limit(TRIED))
+    true = _ranked(_compared(_in_one_cell(rows), _in_one_cell(tried), k), k).select("query_id", "vec_id")
+    true = true.join(rows.dropDuplicates(["vec_id"]), "vec_id").toPandas()
+    tried = tried.dropDuplicates(["vec_id"]).toPandas()
+    if true.empty:
+        return Probing()
+    queries, _ = _equally_long(np.stack(tried["v"]), norms, True)
+    near, _ = _equally_long(np.stack(true["v"]), norms, False)
+    seen, _ = _equally_long(np.stack(rows.orderBy(*order).limit(SEEN).toPandas()["v"]), norms, False)
+    asked = pd.Index(tried["vec_id"]).get_indexer(true["query_id"])
+
+    best = (np.inf, Probing())
+    for width, directions in product((1.0, 2.0, 4.0), (4, 6, 8, 12)):
+        met, work = np.full(len(near), np.inf), 0.0
+        # the number of probes after which each neighbour is met, and the share of all vectors met by then
+        for table in range(3):
+            probing = Probing(table + 1, directions, width)
+            visits = [cell_ids(probing.visits(place), 0) for place in probing.places(queries, table)]
+            near_cells, seen_cells = (cell_ids(np.floor(probing.places(unit, table)).astype(np.int64), 0) for unit in (near, seen))
+            cells, sizes = np.unique(seen_cells, return_counts=True)
+            size = dict(zip(cells.tolist(), (sizes / len(seen)).tolist()))
+            rank = [{cell: i for i, cell in enumerate(own.tolist())} for own in visits]
+            met = np.minimum(met, [rank[q].get(cell, np.inf) for q, cell in zip(asked, near_cells.tolist())])
+            work = work + np.mean([np.pad(np.cumsum([size.get(c, 0.0) for c in own.tolist()]), (0, probing.probes - len(own)), "edge") for own in visits], axis=0)
+            for probes in (1, 2, 4, 8, 16, 24, 32, 48, 64, 80, 96):
+                if (met < probes).mean() >= RECALL and work[probes - 1] < best[0]:
+                    best = (work[probes - 1], Probing(table + 1, directions, width, probes))
+    return best[1]
+
+
 def _hashed(rows: DataFrame, probing: Probing, norms: np.ndarray, visiting: bool) -> DataFrame:
     """``cell, id, v`` with the vector as bytes: the cell of each vector, or all that a query visits."""
 
@@ -109,11 +159,7 @@ def _hashed(rows: DataFrame, probing: Probing, norms: np.ndarray, visiting: bool
             if frame.empty:
                 continue
             v = np.stack(frame["v"].to_numpy())
-            length = np.linalg.norm(v, axis=1)
-            own = np.searchsorted(norms * (1 + 1e-9), length).clip(max=len(norms) - 1)
-            unit = v / (length if visiting else norms[own])[:, None]
-            rest = np.sqrt(np.clip(1 - (unit**2).sum(axis=1, keepdims=True), 0, None))
-            unit = np.hstack([unit, np.zeros_like(rest) if visiting else rest])
+            unit, own = _equally_long(v, norms, visiting)
             data = np.array([row.tobytes() for row in v], object)
             for table in range(probing.tables):
                 places = probing.places(unit, table)
@@ -161,11 +207,19 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, probing: Probing | None
     Queries are the rows of ``vectors`` (``vec_id, embedding``) that the SQL condition
     ``query`` selects; candidates are all rows with another id.  ``score`` is the inner
     product in double precision; equal scores rank by ``vec_id``.  Null, zero and
-    non-finite vectors take no part, and an id that occurs twice is found once.
+    non-finite vectors take no part, and an id that occurs twice is found once.  Vectors of
+    different lengths can't be compared, so each length is searched apart.
     """
-    probing = probing or Probing()
     rows = checkpointed(usable_vectors(vectors))
+    lengths = [r[0] for r in rows.select(F.size("v")).distinct().orderBy(F.size("v")).collect()]
+    found = [_nearest(rows.where(F.size("v") == length), query, k, probing) for length in lengths or [0]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest(rows: DataFrame, query: str, k: int, probing: Probing | None) -> DataFrame:
+    """:func:`nearest` among vectors of one length."""
     norms = norm_ranges(rows)
+    probing = probing or fitting_probing(rows, query, k, norms)
     visits = checkpointed(_hashed(rows.where(query), probing, norms, visiting=True))
     found = checkpointed(_ranked(_compared(_hashed(rows, probing, norms, visiting=False), visits, k), k))
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
