@@ -17,6 +17,7 @@ from savant.operators import approximate as X
 from savant.operators import attribution as A
 from savant.operators import counts as C
 from savant.operators import experts as E
+from savant.operators import matching as M
 from savant.operators import profile as P
 from savant.operators import ranking as R
 from savant.plans.dump import Dump
@@ -365,3 +366,14 @@ def project_topic_expertise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the committers of each project know, judged by their answers."""
     d = Dump(spark, data_dir)
     return E.project_topic_expertise(E.project_members(d.linked, d.memberships), d.tag_user_answers, d.topic_accepted)
+
+
+def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics are close to each other because the same people answer in them."""
+    return E.related_topics(Dump(spark, data_dir).tag_user_answers)
+
+
+def suggest_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committers and Q&A users that no account links yet and that have the same or nearly the same name."""
+    d = Dump(spark, data_dir)
+    return M.suggest_account_links(M.committer_names(d.committer_lines), M.user_names(d.users), d.linked)

@@ -342,6 +342,33 @@ PROJECT_TOPIC_EXPERTISE_SQL = _with(
              WHERE l.qa_user_id > 0)
        JOIN tag_user_answers USING (user_id) LEFT JOIN topic_accepted_counts USING (user_id, tag) GROUP BY ALL"""
 )
+RELATED_TOPICS_SQL = _with(
+    """, pairs AS (SELECT a.tag, b.tag AS related, count(*) AS shared FROM tag_user_answers a JOIN tag_user_answers b USING (user_id)
+                   WHERE a.tag <> b.tag GROUP BY ALL),
+       sizes AS (SELECT tag, count(*) AS n FROM tag_user_answers GROUP BY tag),
+       compared AS (SELECT p.tag, p.related, shared, CAST(shared AS DOUBLE) / (a.n + b.n - shared) AS similarity
+                    FROM pairs p JOIN sizes a ON p.tag = a.tag JOIN sizes b ON p.related = b.tag)
+       SELECT tag, related, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related) AS INTEGER) AS rank, shared, similarity
+       FROM compared"""
+)
+
+
+def _name(text: str) -> str:
+    return f"lower(trim(regexp_replace({text}, '[ \\t\\r\\n]+', ' ', 'g')))"
+
+
+SUGGEST_ACCOUNT_LINKS_SQL = _with(
+    f""", roster AS (SELECT DISTINCT committer_id, {_name("list_filter(string_split(line, chr(9)), lambda x: x <> '')[2]")} AS name
+                    FROM classified_committers WHERE outcome = 'row'),
+       people AS (SELECT DISTINCT user_id, {_name('name')} AS name FROM users WHERE user_id > 0),
+       matches AS (SELECT committer_id, user_id, min(levenshtein(r.name, p.name)) AS distance FROM roster r JOIN people p
+                   ON abs(length(r.name) - length(p.name)) <= 1 AND r.name <> '' AND p.name <> '' AND levenshtein(r.name, p.name) <= 1
+                   GROUP BY ALL),
+       found AS (SELECT * FROM matches m WHERE NOT EXISTS (
+                   SELECT 1 FROM link_accounts l WHERE l.committer_id = m.committer_id AND l.qa_user_id = m.user_id))
+       SELECT committer_id, user_id, CAST(distance AS INTEGER) AS distance,
+              count(*) OVER (PARTITION BY committer_id) + count(*) OVER (PARTITION BY user_id) - 2 AS rivals FROM found"""
+)
 TOPIC_LEADERBOARD_ALL_SQL = _with(
     """SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, user_id) AS INTEGER) AS rank, user_id, cnt
        FROM tag_user_answers"""
