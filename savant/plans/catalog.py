@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from savant.operators import approximate as X
 from savant.operators import attribution as A
+from savant.operators import backtest as B
 from savant.operators import counts as C
 from savant.operators import experts as E
+from savant.operators import influence as I
 from savant.operators import matching as M
 from savant.operators import profile as P
 from savant.operators import ranking as R
@@ -362,6 +364,19 @@ def open_question_experts(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return E.question_experts(E.open_questions(d.owned, d.index), d.tag_user_answers, k)
 
 
+def expert_suggestion_backtest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How often the experts suggested for a question include the one whose answer was accepted, per month."""
+    d = Dump(spark, data_dir)
+    answers = d.daily_posts.where("post_type = 2").select("tag", "user_id", "day", "cnt")
+    return B.suggestion_backtest(B.accepted_cases(d.owned, d.index), answers, k)
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users scored by whom they help: answering influential users counts for more."""
+    d = Dump(spark, data_dir)
+    return I.user_influence(I.help_links(d.owned, d.index))
+
+
 def project_topic_expertise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the committers of each project know, judged by their answers."""
     d = Dump(spark, data_dir)

@@ -23,6 +23,7 @@ from savant.operators import ranking as R
 from savant.plans.dump import INPUT_TABLES, Dump
 from savant.session import apply_recommended_conf, new_work_dir
 from savant.sources import parse as S
+from savant.sources.history import HISTORY_COLUMNS, UserHistory
 from savant.sources.store import TableStore, write_layouts
 
 LINE_TABLES = {"post": "post_lines", "vote": "vote_lines", "user": "user_lines", "committer": "committer_lines"}
@@ -289,6 +290,13 @@ def load_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store.read("users").select("user_id", "reputation", "name", "location", "email", "age")
 
 
+def load_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the user dumps into a fresh history; every version of each user with the time it held."""
+    history = UserHistory(spark, new_work_dir(spark, "user-history-job"))
+    history.load(spark.read.parquet(f"{data_dir.rstrip('/')}/user_lines.parquet"))
+    return history.versions().select(*HISTORY_COLUMNS)
+
+
 def load_committer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = _jobs(spark, data_dir, "load-committers")
     jobs.load_committers()

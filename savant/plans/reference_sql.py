@@ -336,6 +336,23 @@ OPEN_QUESTION_EXPERTS_SQL = _with(
              FROM candidates c JOIN asked a USING (post_id) JOIN tag_user_answers t ON t.tag = a.tag AND t.user_id = c.user_id
              GROUP BY ALL)"""
 )
+EXPERT_SUGGESTION_BACKTEST_SQL = _with(
+    """, cases AS (SELECT row_number() OVER () AS id, o.day, q.user_id AS asker, a.user_id AS expected,
+                         CASE WHEN q.post_type = 1 THEN list_distinct(q.tags) ELSE [] END AS tags
+                  FROM owned o JOIN post_index q ON o.post_id = q.post_id JOIN post_index a ON o.accepted_id = a.post_id
+                  WHERE o.post_type = 1 AND o.accepted_id <> -1 AND a.user_id > 0 AND a.user_id <> q.user_id),
+       asked AS (SELECT id, day, asker, unnest(tags) AS tag FROM cases),
+       earlier AS (SELECT a.tag, a.day, d.user_id, sum(d.cnt) AS cnt FROM (SELECT DISTINCT tag, day FROM asked) a
+                   JOIN daily_post_counts d ON d.tag = a.tag AND d.post_type = 2 AND d.day < a.day GROUP BY ALL),
+       leaders AS (SELECT * FROM earlier QUALIFY row_number() OVER (PARTITION BY tag, day ORDER BY cnt DESC, user_id) <= 10),
+       candidates AS (SELECT DISTINCT a.id, l.user_id FROM asked a JOIN leaders l USING (tag, day) WHERE l.user_id <> a.asker),
+       ranked AS (SELECT c.id, c.user_id, row_number() OVER (PARTITION BY c.id ORDER BY sum(e.cnt) DESC, c.user_id) AS rank
+                  FROM candidates c JOIN asked a USING (id) JOIN earlier e ON e.tag = a.tag AND e.day = a.day AND e.user_id = c.user_id
+                  GROUP BY c.id, c.user_id)
+       SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS questions, count(r.rank) AS hits,
+              count(*) FILTER (WHERE r.rank = 1) AS firsts
+       FROM cases c LEFT JOIN ranked r ON r.id = c.id AND r.user_id = c.expected GROUP BY ALL"""
+)
 PROJECT_TOPIC_EXPERTISE_SQL = _with(
     """SELECT project, tag, count(*) AS experts, CAST(sum(cnt) AS BIGINT) AS answers, CAST(coalesce(sum(accepted), 0) AS BIGINT) AS accepted
        FROM (SELECT DISTINCT m.project, l.qa_user_id AS user_id FROM link_accounts l JOIN memberships m USING (committer_id)
@@ -443,6 +460,16 @@ LOAD_USERS_TABLE_SQL = _with(
                         struct_pack(t := file_time, f := file_name, l := line_no)) AS r
          FROM users GROUP BY user_id, reputation)"""
 )
+LOAD_USER_HISTORY_SQL = _with(
+    """, counted AS (SELECT user_id, file_time, arg_max(
+                            struct_pack(reputation := reputation, name := name, location := location, email := email, age := age),
+                            struct_pack(f := file_name, l := line_no)) AS r
+                    FROM users GROUP BY user_id, file_time),
+       marked AS (SELECT *, lag(r) OVER (PARTITION BY user_id ORDER BY file_time) AS previous FROM counted)
+       SELECT user_id, file_time AS valid_from, lead(file_time) OVER (PARTITION BY user_id ORDER BY file_time) AS valid_to,
+              r.reputation AS reputation, r.name AS name, r.location AS location, r.email AS email, r.age AS age
+       FROM marked WHERE previous IS DISTINCT FROM r"""
+)
 STREAM_RETRY_BACKLOG_SQL = _with(
     """, file_order AS (SELECT file_name, row_number() OVER (ORDER BY file_time, file_name) AS seq
                           FROM (SELECT DISTINCT file_name, file_time FROM post_lines)),
