@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def replace_spans(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
+    """``text`` with each stretch covered by ``spans`` replaced by ``mark``."""
+    out, at = [], 0
+    for start, end, _ in sorted(spans):
+        if start >= at:
+            out += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def redact(documents: DataFrame, find: Callable[[list[str]], list[list[tuple[int, int, str]]]], mark: str) -> DataFrame:
+    """``documents`` with the spans that ``find`` reports in ``text`` replaced by ``mark``.
+
+    Overlapping spans are replaced together.  All rows stay, null texts stay null, and the
+    other columns pass as they are, whatever their types.
+    """
+    place = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old, field = batch.column(place).to_pylist(), batch.schema.field(place)
+            spans = find([text or "" for text in old])
+            new = [replace_spans(text, own, mark) if own else text for text, own in zip(old, spans, strict=True)]
+            yield batch.set_column(place, field, pa.array(new, field.type))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def held_out() -> F.Column:
     """True for the fifth of the documents whose labels no model may see."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

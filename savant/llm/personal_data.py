@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from savant.llm.common import redact
 from savant.llm.trees import BoostedTrees
 
 LOCAL_BEFORE = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -195,3 +196,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(scan, "doc_id long, findings array<struct<start:int,end:int,kind:string>>")
+
+
+def redact_personal_data(documents: DataFrame, mark: str = "[personal data]") -> DataFrame:
+    """``documents`` with all personal data in ``text`` replaced by ``mark``; all rows and columns stay.
+
+    Overlapping findings are replaced together.  Null texts stay null.
+    """
+    judge = trained_judge()
+    return redact(documents, lambda texts: all_spans(texts, judge), mark)

@@ -1,8 +1,8 @@
 """Secrets in text: fixed patterns, and a character network for what they miss.
 
 Three patterns always report: an assignment to a name such as ``password``, a cloud access
-key, and a long hexadecimal string.  Further candidates are all long tokens that mix
-letters and digits.  A small convolutional network reads each candidate with the text
+key, and a long hexadecimal string.  Further candidates are all long
+tokens.  A small convolutional network reads each candidate with the text
 around it and reports those that look like credentials.  It reads a long candidate piece
 by piece, as a key may stand anywhere in a path, and the likeliest piece decides.
 
@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from savant.llm.common import redact
 from savant.llm.licenses import TEMPLATES
 
 ASSIGN = re.compile(
@@ -238,6 +239,14 @@ def _added(texts: list[str], taken: list[list[tuple[int, int, str]]], network: C
     yield from ((found[n][0], (*found[n][1:], "network")) for n in sorted(secret))
 
 
+def all_spans(texts: list[str], network: CharNetwork) -> list[list[tuple[int, int, str]]]:
+    """The spans of each text: the patterns', then those that only the network finds."""
+    spans = [base_spans(text) for text in texts]
+    for i, span in list(_added(texts, spans, network)):
+        spans[i].append(span)
+    return spans
+
+
 def find_secrets(documents: DataFrame, network: CharNetwork | None = None) -> DataFrame:
     """``doc_id, text_hash, secrets``: each text's secrets as sorted ``(start, end, kind)``.
 
@@ -248,10 +257,7 @@ def find_secrets(documents: DataFrame, network: CharNetwork | None = None) -> Da
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = frame["text"].tolist()
-            spans = [base_spans(text) for text in texts]
-            for i, span in list(_added(texts, spans, network)):
-                spans[i].append(span)
+            spans = all_spans(frame["text"].tolist(), network)
             rows = [[{"start": s, "end": e, "kind": k} for s, e, k in sorted(own)] for own in spans]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "text_hash": frame["text_hash"], "secrets": rows})
 
@@ -265,24 +271,4 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]", network: CharNe
     Overlapping secrets are replaced together.  Null texts stay null.
     """
     network = network or trained_network()
-
-    def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [text if isinstance(text, str) else "" for text in frame["text"]]
-            spans = [base_spans(text) for text in texts]
-            for i, span in list(_added(texts, spans, network)):
-                spans[i].append(span)
-            new = [replace_spans(text, own, mark) if own else old for text, own, old in zip(texts, spans, frame["text"], strict=True)]
-            yield frame.assign(text=new)
-
-    return documents.mapInPandas(clean, documents.schema)
-
-
-def replace_spans(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
-    """``text`` with each stretch covered by ``spans`` replaced by ``mark``."""
-    out, at = [], 0
-    for start, end, _ in sorted(spans):
-        if start >= at:
-            out += [text[at:start], mark]
-        at = max(at, end)
-    return "".join([*out, text[at:]])
+    return redact(documents, lambda texts: all_spans(texts, network), mark)
