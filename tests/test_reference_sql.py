@@ -21,7 +21,7 @@ def test_query_matches_reference(spark, sf001, name):
 ODD_CASES = [
     "parse_posts", "parse_votes", "parse_users", "parse_committers", "rejected_lines", "inherit_tags",
     "post_index", "attribute_votes", "attribute_accepted", "daily_vote_counts", "profile_headline",
-    "duplicate_dump_rows", "conflicting_post_ids",
+    "duplicate_dump_rows", "conflicting_post_ids", "load_user_history", "expert_suggestion_backtest",
 ]
 
 
