@@ -14,6 +14,8 @@ delivering a file again unchanged, changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +58,12 @@ def net(credits: DataFrame, keys: list[str] = CREDIT_KEYS) -> DataFrame:
     return credits.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")).where("cnt != 0")
 
 
+def together(*steps: Callable) -> list:
+    """The results of independent steps, which run at the same time; each is a few small jobs."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 class ActivityLedger:
     """Post and vote files, and the index and counts that they add up to, under one root folder.
 
@@ -125,17 +133,30 @@ class ActivityLedger:
         return dict(sorted(known.items(), key=lambda f: (f[1]["time"], f[0])))
 
     # taking files in
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        """``rows``, worked out once and stored; plans that read them know how many they are."""
+        return self.tables.read("held", rows.schema, {"tables": {"held": self.tables.write("_held", rows)}})
+
+    def classify(self, kind: str, lines: DataFrame) -> DataFrame:
+        """A line table as the ledger stores it: typed columns, a hash of each line, and the text of rejected lines only."""
+        kept_line = F.when(F.col("outcome") == "rejected", F.col("line"))
+        lines = lines.withColumn("file_time", F.col("file_time").cast("timestamp"))
+        return CLASSIFIERS[kind](lines).withColumn("content", F.xxhash64("line_no", "line")).withColumn("line", kept_line)
+
+    def classify_ahead(self, kind: str, lines: DataFrame) -> dict[str, DataFrame]:
+        """The files of a line table, each as :meth:`apply` takes it, classified in one go; nothing is taken in yet."""
+        folders = self.tables.write("_ahead", self.classify(kind, lines).withColumn("_part", F.col("file_name")), by="_part")
+        return {name: self.tables.read("file", self._schemas[kind], {"tables": {"file": {name: folder}}}) for name, folder in folders.items()}
+
     def apply(self, kind: str, lines: DataFrame) -> bool:
-        """Take in the files of a line table; whether that changed anything.
+        """Take in the files of a line table, classified or not; whether that changed anything.
 
         A file of a name that is stored already replaces it; an equal one is left alone.
         """
         state = self.tables.current()
         known = state.setdefault("files", {}).setdefault(kind, {})
         stored = state["tables"].setdefault(f"{kind}_lines", {})
-        kept_line = F.when(F.col("outcome") == "rejected", F.col("line"))
-        lines = lines.withColumn("file_time", F.col("file_time").cast("timestamp"))
-        classified = CLASSIFIERS[kind](lines).withColumn("content", F.xxhash64("line_no", "line")).withColumn("line", kept_line)
+        classified = lines if "content" in lines.columns else self.classify(kind, lines)
         folders = self.tables.write(f"{kind}_lines", classified.withColumn("_part", F.col("file_name")), by="_part")
         written = self.tables.read("new", self._schemas[kind], {"tables": {"new": folders}})
         summary = written.groupBy("file_name").agg(
@@ -156,7 +177,8 @@ class ActivityLedger:
         removed = rows({name: stored[name] for name in files if name in stored})
         kept = rows({name: folder for name, folder in stored.items() if name not in files})
         change = self._change_posts if kind == "post" else self._change_votes
-        credits = net(change(state, kept, removed, added)).checkpoint()
+        credits, store_index = change(state, kept, removed, added)
+        credits, _ = together(lambda: self._hold(net(credits)), store_index)
         self._add_credits(state, credits)
         known.update(files)
         stored.update({name: folders[name] for name in files})
@@ -167,24 +189,30 @@ class ActivityLedger:
     def before_publishing(self, state: dict, credits: DataFrame) -> None:
         """For tables that must change together with the counts; ``credits`` is what was added to them."""
 
-    def _change_votes(self, state: dict, kept: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    def _change_votes(self, state: dict, kept: DataFrame, removed: DataFrame, added: DataFrame) -> tuple[DataFrame, Callable]:
         index = self.post_index(state)
         credited = [A.vote_credits(added, index), A.vote_credits(removed, index).withColumn("n", -F.col("n"))]
-        return _credit(_union(credited), VOTE, F.col("n"))
+        return _credit(_union(credited), VOTE, F.col("n")), lambda: None
 
-    def _change_posts(self, state: dict, kept: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    def _change_posts(self, state: dict, kept: DataFrame, removed: DataFrame, added: DataFrame) -> tuple[DataFrame, Callable]:
+        """The credits that a change adds, and the step that stores the index after it."""
         removed, added, kept = (A.owned_posts(rows).select(*_ROW) for rows in (removed, added, kept))
         rows, moved = self._affected(kept, removed, added)
         votes = self._lines("vote", state).where("outcome = 'row'").join(moved, "post_id", "left_semi")
-        tallies = A.vote_tallies(votes).checkpoint()
-        after, index = self._credits(rows.where("after"), tallies)
-        before, _ = self._credits(rows.where("before"), tallies)
+        after, before = rows.where("after"), rows.where("before")
+        tallies, index, old_index = together(
+            lambda: self._hold(A.vote_tallies(votes)),
+            lambda: self._hold(A.post_index(A.inherit_tags(after))),
+            lambda: self._hold(A.post_index(A.inherit_tags(before))),
+        )
         entries = index.join(moved, "post_id", "left_semi").select(*A.INDEX_COLUMNS)
-        self.tables.replace(state, "post_index", INDEX, "post_id", moved, entries, self.buckets)
-        return after.unionByName(before.withColumn("cnt", -F.col("cnt")))
+        taken_back = self._credits(before, old_index, tallies).withColumn("cnt", -F.col("cnt"))
+        return (
+            self._credits(after, index, tallies).unionByName(taken_back),
+            lambda: self.tables.replace(state, "post_index", INDEX, "post_id", moved, entries, self.buckets),
+        )
 
-    @staticmethod
-    def _affected(kept: DataFrame, removed: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _affected(self, kept: DataFrame, removed: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The changed rows with all that refer to them or that they refer to, and the ids of
         posts whose index entry may change.
 
@@ -200,47 +228,59 @@ class ActivityLedger:
         untagged = (F.col("post_type") == 2) & (F.size("tags") == 0)
         changed = removed.unionByName(added)
         questions = changed.where("post_type = 1")
-        heirs = among(kept.where(untagged), "parent_id", ids(questions).distinct())
-        moved = ids(changed).unionByName(ids(heirs)).distinct().checkpoint()
+        heirs = among(kept.where(untagged), "parent_id", ids(questions))
+        moved = self._hold(ids(changed).unionByName(ids(heirs)))
 
-        looked_up = moved.unionByName(ids(questions, "accepted_id")).distinct()
+        looked_up = moved.unionByName(ids(questions, "accepted_id"))
         parents = ids(among(kept, "post_id", looked_up).where(untagged), "parent_id").unionByName(ids(changed.where(untagged), "parent_id"))
-        looked_up = looked_up.unionByName(parents).distinct().checkpoint()
+        looked_up = self._hold(looked_up.unionByName(parents))
         # most questions accept nothing (-1); they are set apart so that they never share a task
         none = F.col("accepted_id") == -1
         accepting = kept.where("post_type = 1")
         accepting = among(accepting.where(~none), "accepted_id", moved).unionByName(
-            among(accepting.where(none), "accepted_id", F.broadcast(moved.where("_id = -1")))
+            among(accepting.where(none), "accepted_id", F.broadcast(moved.where("_id = -1").distinct()))
         )
         near = among(kept, "post_id", looked_up).unionByName(among(accepting, "post_id", looked_up, "left_anti"))
         sides = [(near, True, True), (removed, True, False), (added, False, True)]
         rows = _union([r.withColumns({"before": F.lit(before), "after": F.lit(after)}) for r, before, after in sides])
-        return rows.checkpoint(), moved.withColumnRenamed("_id", "post_id")
+        return self._hold(rows), moved.withColumnRenamed("_id", "post_id")
 
     @staticmethod
-    def _credits(owned: DataFrame, tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """All credits of the given posts and tallied votes, and the posts' index."""
-        resolved = A.inherit_tags(owned)
-        index = A.post_index(resolved).checkpoint()
+    def _credits(owned: DataFrame, index: DataFrame, tallies: DataFrame) -> DataFrame:
+        """All credits of the given posts, which ``index`` was made from, and tallied votes."""
         questions = owned.where("post_type = 1")
         return _union([
-            _credit(A.post_tags(resolved), POST, F.lit(1)),
+            _credit(A.post_tags(A.inherit_tags(owned)), POST, F.lit(1)),
             _credit(A.attribute_accepted(owned, index), ACCEPTED, F.lit(1)),
             _credit(A.credit_tallies(tallies, index), VOTE, F.col("n")),
             _credit(questions.drop("post_type"), VIEWS, F.col("view_count")),
             _credit(questions.drop("post_type"), ASKED, F.lit(1)),
-        ]), index
+        ])
 
     def _add_credits(self, state: dict, credits: DataFrame) -> None:
-        """Add a difference to the three copies of the counts."""
+        """Add a difference to the three copies of the counts.
+
+        A full copy sums the difference up with its newest parts, as far back as they hold fewer
+        changes than are being summed, so that a change is rewritten a few times and not with every later one.
+        """
         topics = net(credits.where(~F.col("what").isin(VIEWS, ASKED)), TOPIC_KEYS)
-        for table, rows, schema, keys, order in [
-            ("credits_by_user", credits, CREDITS, CREDIT_KEYS, ["user_id", "tag", "day"]),
-            ("credits_by_tag", credits.where("tag IS NOT NULL"), CREDITS, CREDIT_KEYS, ["tag", "day", "user_id"]),
-            ("credits_by_topic", topics, TOPIC_CREDITS, TOPIC_KEYS, ["tag", "user_id"]),
-        ]:
-            parts = state["tables"].setdefault(table, {})
+        changes = state.setdefault("changes", {})
+
+        def add(table: str, rows: DataFrame, schema: str, keys: list[str], order: list[str]) -> None:
+            parts, summed = state["tables"].setdefault(table, {}), 1
             if len(parts) >= MAX_PARTS:
-                rows = net(self.tables.read(table, schema, state).unionByName(rows), keys)
-                parts.clear()
-            parts.update(self.tables.write(table, rows.repartitionByRange(*order).sortWithinPartitions(*order)))
+                newest = {}
+                while parts and (not newest or changes.get(next(reversed(parts)), 1) <= summed):
+                    part, folder = parts.popitem()
+                    newest[part] = folder
+                    summed += changes.pop(part, 1)
+                rows = net(self.tables.read(table, schema, {"tables": {table: newest}}).unionByName(rows), keys)
+            written = self.tables.write(table, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+            parts.update(written)
+            changes.update(dict.fromkeys(written, summed))
+
+        together(
+            lambda: add("credits_by_user", credits, CREDITS, CREDIT_KEYS, ["user_id", "tag", "day"]),
+            lambda: add("credits_by_tag", credits.where("tag IS NOT NULL"), CREDITS, CREDIT_KEYS, ["tag", "day", "user_id"]),
+            lambda: add("credits_by_topic", topics, TOPIC_CREDITS, TOPIC_KEYS, ["tag", "user_id"]),
+        )
