@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from savant.plans.dump import Dump
+from savant.sources.lines import read_lines
 from savant.streaming.files import DumpStream
 from savant.streaming.ledger import ActivityLedger
 from savant.streaming.profiles import ProfileLedger
@@ -153,3 +154,15 @@ def test_raw_files_are_taken_in_one_by_one(spark, expected, monkeypatch):
     write_file(folders["vote"], "a.xml", VOTES, 2_000)  # the same file arrives once more
     assert DumpStream(ledger, folders).run(f"{root}/checkpoint") == []
     assert ledger.tables.number() == number and "a.xml.2" in os.listdir(f"{folders['vote']}_done")
+
+
+def test_waiting_files_are_parsed_together(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="savant-landing-")
+    os.mkdir(f"{root}/post")
+    for i, line in enumerate(QUESTIONS[:3]):
+        write_file(f"{root}/post", f"{i}.xml", [line], 1_000 + i)
+    ledger, reads, taken = new_ledger(spark), [], []
+    monkeypatch.setattr("savant.streaming.files.read_lines", lambda spark, paths: reads.append(paths) or read_lines(spark, paths))
+    monkeypatch.setattr(ledger, "apply", lambda kind, lines: taken.append([r.file_name for r in lines.collect()]))
+    assert DumpStream(ledger, {"post": f"{root}/post"}).take_in() == []
+    assert len(reads) == 1 and taken == [["0.xml"], ["1.xml"], ["2.xml"]]
