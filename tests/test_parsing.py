@@ -35,6 +35,29 @@ def test_post_outcomes(spark):
     assert posts[6].post_type == 1
 
 
+def test_attributes_of_plain_and_other_rows(spark):
+    """However a row is quoted and spaced, its values are the same; text in a value is never read as an attribute."""
+    plain = '<row Body="x PostTypeId=" Id="1" Title=" Id=" PostTypeId="2" Tags="" CreationDate="2014-04-17T00:10:00.000" />'
+    lines = [
+        plain,
+        plain.replace(' Id="1"', "\t Id = '1'"),
+        plain.replace("/>", "></row>"),
+        plain.replace('"2"', "'2'").replace('"x ', '"it\'s '),
+        plain.replace("Title", "Id"),
+        plain.replace('"x ', '"x &bad; '),
+    ]
+    c = S.classify_posts(line_table(spark, "posts-1.xml", lines)).orderBy("line_no").collect()
+    assert [(r.outcome, r.post_id, r.post_type, r.tags) for r in c[:4]] == [("row", 1, 2, [])] * 4
+    assert [(r.outcome, r.reason) for r in c[4:]] == [("rejected", "malformed")] * 2
+
+
+def test_looking_up_attributes_compiles(spark):
+    """A generated method of over 8,000 bytes is never compiled by the JVM, which makes parsing several times slower."""
+    c = S.classify_posts(line_table(spark, "posts-1.xml", POST_LINES))
+    plan = c._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(_names") <= 4
+
+
 def test_committers(spark):
     lines = ["dev1\t\tOne\tp1, p2,,p1", "dev2\tTwo", "", "dev3\tThree\t  ,x\textra"]
     got = sorted((r.committer_id, r.project) for r in S.parse_committers(line_table(spark, "c.tsv", lines)).collect())
