@@ -166,3 +166,15 @@ def test_waiting_files_are_parsed_together(spark, monkeypatch):
     monkeypatch.setattr(ledger, "apply", lambda kind, lines: taken.append([r.file_name for r in lines.collect()]))
     assert DumpStream(ledger, {"post": f"{root}/post"}).take_in() == []
     assert len(reads) == 1 and taken == [["0.xml"], ["1.xml"], ["2.xml"]]
+
+
+def test_files_parsed_together_are_stored_once(spark, files, expected, monkeypatch):
+    ledger, written = new_ledger(spark), []
+    write = ledger.tables.write
+    monkeypatch.setattr(ledger.tables, "write", lambda table, *args, **options: written.append(table) or write(table, *args, **options))
+    parsed = ledger.classify_ahead("post", files["questions"][1].unionByName(files["answers"][1]))
+    assert ledger.files("post") == {}  # nothing is taken in yet
+    assert ledger.apply("post", parsed["posts-0.xml"]) and ledger.apply("post", parsed["posts-1.xml"])
+    assert written.count("post_lines") == 1
+    ledger.apply(*files["votes"])
+    assert stored(ledger) == expected
