@@ -178,3 +178,18 @@ def test_files_parsed_together_are_stored_once(spark, files, expected, monkeypat
     assert written.count("post_lines") == 1
     ledger.apply(*files["votes"])
     assert stored(ledger) == expected
+
+
+def test_waiting_files_are_credited_together_and_taken_in_one_by_one(spark, files, expected, monkeypatch):
+    ledger, written = new_ledger(spark), []
+    ledger.apply(*files["votes"])
+    wrong = [q.replace("java", "perl") for q in QUESTIONS]  # made up: the first delivery of a file that comes corrected
+    ledger.apply("post", line_table(spark, "posts-0.xml", wrong))
+    waiting = ledger.classify_ahead("post", files["questions"][1].unionByName(files["answers"][1]))
+    write = ledger.tables.write
+    monkeypatch.setattr(ledger.tables, "write", lambda table, *args, **options: written.append(table) or write(table, *args, **options))
+    assert ledger.apply("post", waiting["posts-0.xml"])
+    assert rows(ledger.daily_posts()) == rows(Dump(spark, tables={"post_lines": files["questions"][1]}).daily_posts)
+    assert ledger.apply("post", waiting["posts-1.xml"])
+    assert written == []
+    assert stored(ledger) == expected
