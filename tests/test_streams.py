@@ -193,3 +193,17 @@ def test_waiting_files_are_credited_together_and_taken_in_one_by_one(spark, file
     assert ledger.apply("post", waiting["posts-1.xml"])
     assert written == []
     assert stored(ledger) == expected
+
+
+def test_profiles_are_refreshed_once_for_waiting_files(spark, files, monkeypatch):
+    inputs = tables(spark)
+    dump = Dump(spark, tables=inputs)
+    ledger, refreshed = new_ledger(spark, ProfileLedger, accounts=dump.accounts, users=dump.users, committers=dump.committers), []
+    refresh = ledger.before_publishing
+    monkeypatch.setattr(ledger, "before_publishing", lambda state, credits: refreshed.append(1) or refresh(state, credits))
+    ledger.apply(*files["votes"])
+    waiting = ledger.classify_ahead("post", files["questions"][1].unionByName(files["answers"][1]))
+    assert ledger.apply("post", waiting["posts-0.xml"]) and len(refreshed) == 1
+    ledger.catch_up()  # as when the last file fails
+    assert ledger.apply("post", waiting["posts-1.xml"]) and len(refreshed) == 3
+    assert rows(ledger.profiles()) == rows(dump.profiles)
