@@ -231,7 +231,8 @@ class ExpertiseJobs:
                 "percentile": R.vote_percentile(matrix, st.read("tag_user_answers")),
             }
             lists = P.profile_lists(tables, P.linked_users(linked))
-            st.publish("user_profiles", P.user_profiles(headline, lists), order=["account_id"])
+            # many accounts may link one user: their profiles are dealt out by account before they are sorted
+            st.publish("user_profiles", P.user_profiles(headline, lists), cluster_by=["account_id"], order=["account_id"])
 
         return self._step("profiles", run, self._accounts_state())
 

@@ -1,14 +1,19 @@
 """Batch jobs resume after a stop and a second run changes nothing."""
 
+import re
 import subprocess
 import sys
 
+from pyspark.sql import functions as F
+
 from savant.plans import catalog
 from savant.plans.dump import INPUT_TABLES
 from savant.plans.jobs import ExpertiseJobs
 from savant.session import new_work_dir
 from savant.sources.store import TableStore
 
+from .golden import tables
+
 
 def test_resume_and_rerun(spark, sf0001):
     inputs = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in INPUT_TABLES}
@@ -59,3 +64,27 @@ def test_session_without_checkpoint_setting():
         "assert checkpoint_root(spark) and spark.range(3).checkpoint().count() == 3\n"
     )
     subprocess.run([sys.executable, "-c", code], check=True, timeout=120)
+
+
+def test_profiles_of_accounts_that_link_one_user_are_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for lists too large to broadcast
+    jobs = ExpertiseJobs(session, tables(session), new_work_dir(session, "jobs-test"))
+    counts = "DATE'2014-04-18' AS day, 9L AS user_id, 'java' AS tag, 2 AS post_type, 2 AS vote_type, 3L AS cnt"
+    for name, columns in {
+        "link_accounts": "concat('a', id) AS account_id, 9L AS qa_user_id, 'dev9' AS committer_id, 5L AS reputation, 1L AS projects",
+        "committer_projects": "'dev9' AS committer_id, 'spark' AS project",
+        "daily_post_counts": counts,
+        "daily_vote_counts_by_user": counts,
+        "daily_accepted_counts": counts,
+        "tag_user_answers": counts,
+    }.items():
+        rows = session.range(200 if name == "link_accounts" else 1)
+        jobs.store.publish(name, rows.selectExpr(*re.split(r", (?!id\))", columns)))
+    jobs.profiles()
+    profiles = jobs.store.read("user_profiles")
+    files = [r["count"] for r in profiles.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 200 and max(files) < 100
+    assert [r.answers for r in profiles.select("answers").distinct().collect()] == [3]
